@@ -68,16 +68,18 @@ def blocked_rows_window(
     preceding: int,
     build,
     block_rows: int = BLOCK_ROWS,
+    frame_end: int = 0,
 ) -> DataFrame:
     """Evaluate ``build(window)`` over ROWS BETWEEN ``preceding`` PRECEDING AND
-    CURRENT ROW per ``key`` in ``order``, skew-safely.
+    ``frame_end`` (0 = CURRENT ROW, -1 = 1 PRECEDING) per ``key`` in ``order``,
+    skew-safely.
 
     ``build`` receives the window spec and returns a dict of output column
     name -> expression; the rows come back with those columns added.
     """
     positioned = row_positions(df, key, day, order, "__rn")
     haloed = with_halo(positioned, key, "__rn", preceding, block_rows)
-    w = Window.partitionBy(key, "__block").orderBy("__rn").rowsBetween(-preceding, 0)
+    w = Window.partitionBy(key, "__block").orderBy("__rn").rowsBetween(-preceding, frame_end)
     cols = build(w)
     out = haloed
     for name, expr in cols.items():

@@ -137,3 +137,182 @@ FROM (
     FROM stats
 )
 """
+
+HOURLY_OHLCV_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, date_trunc('hour', price_time) AS hour,
+    arg_min(open_price, price_time) FILTER (WHERE open_price IS NOT NULL) AS open,
+    max(high_price) AS high, min(low_price) AS low,
+    arg_max(close_price, price_time) FILTER (WHERE close_price IS NOT NULL) AS close,
+    CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM fact GROUP BY stock_sk, date_trunc('hour', price_time)
+"""
+
+DAILY_OHLCV_CTE = PRICE_FACT_CTE + """,
+daily AS (
+    SELECT stock_sk, trade_date,
+        arg_min(open_price, price_time) FILTER (WHERE open_price IS NOT NULL) AS open,
+        max(high_price) AS high, min(low_price) AS low,
+        arg_max(close_price, price_time) FILTER (WHERE close_price IS NOT NULL) AS close,
+        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+    FROM fact GROUP BY stock_sk, trade_date
+)
+"""
+
+DAILY_OHLCV_SQL = "WITH " + DAILY_OHLCV_CTE + "SELECT * FROM daily"
+
+HOURLY_VWAP_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, date_trunc('hour', price_time) AS hour,
+    sum((CAST(high_price AS DOUBLE) + CAST(low_price AS DOUBLE) + CAST(close_price AS DOUBLE)) / 3 * volume)
+        FILTER (WHERE high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL AND volume > 0)
+    / sum(volume) FILTER (WHERE high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL AND volume > 0) AS vwap,
+    CAST(coalesce(sum(volume) FILTER (WHERE high_price IS NOT NULL AND low_price IS NOT NULL
+        AND close_price IS NOT NULL AND volume > 0), 0) AS BIGINT) AS volume
+FROM fact GROUP BY stock_sk, date_trunc('hour', price_time)
+"""
+
+DAILY_RETURN_CTE = PRICE_FACT_CTE + """,
+last_close AS (
+    SELECT stock_sk, trade_date,
+        arg_max(close_price, price_time) FILTER (WHERE close_price IS NOT NULL) AS last_close
+    FROM fact GROUP BY stock_sk, trade_date
+),
+daily_return AS (
+    SELECT stock_sk, trade_date, last_close, prev_close,
+        CAST(last_close - prev_close AS DOUBLE) / NULLIF(CAST(prev_close AS DOUBLE), 0) * 100 AS return_pct
+    FROM (
+        SELECT *, last(last_close IGNORE NULLS) OVER (PARTITION BY stock_sk ORDER BY trade_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_close
+        FROM last_close
+    )
+)
+"""
+
+DAILY_RETURN_SQL = "WITH " + DAILY_RETURN_CTE + "SELECT * FROM daily_return"
+
+INTRADAY_VOLATILITY_SQL = "WITH " + PRICE_FACT_CTE + """,
+r AS (
+    SELECT stock_sk, trade_date,
+        CAST(close_price AS DOUBLE) / CAST(lag(close_price) OVER (PARTITION BY stock_sk, trade_date ORDER BY price_time) AS DOUBLE) - 1 AS r
+    FROM fact WHERE close_price IS NOT NULL
+),
+days AS (SELECT DISTINCT stock_sk, trade_date FROM fact)
+SELECT d.stock_sk, d.trade_date, count(r.r) AS returns,
+    CASE WHEN count(r.r) >= 2 THEN stddev_samp(r.r) END AS volatility
+FROM days d LEFT JOIN r USING (stock_sk, trade_date)
+GROUP BY d.stock_sk, d.trade_date
+"""
+
+MOVING_AVERAGE_60MIN_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, price_time, open_price,
+    count(*) OVER w AS window_bars,
+    avg(CAST(open_price AS DOUBLE)) OVER w AS mvg_avg_60min
+FROM fact
+WINDOW w AS (PARTITION BY stock_sk ORDER BY price_time
+    RANGE BETWEEN INTERVAL 3599 SECOND PRECEDING AND CURRENT ROW)
+"""
+
+SECTOR_HOURLY_STATS_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT c.sector, date_trunc('hour', f.price_time) AS hour,
+    count(DISTINCT f.stock_sk) AS companies,
+    avg(CAST(f.open_price AS DOUBLE)) AS avg_open,
+    CAST(sum(f.volume) AS BIGINT) AS total_volume
+FROM fact f JOIN dim_company c ON f.stock_sk = c.stock_sk
+GROUP BY c.sector, date_trunc('hour', f.price_time)
+"""
+
+SECTOR_LEADERS_SQL = "WITH " + DAILY_RETURN_CTE + """
+SELECT sector, stock_sk, stock_symbol, return_pct, rank FROM (
+    SELECT c.sector, r.stock_sk, c.stock_symbol, r.return_pct,
+        CAST(rank() OVER (PARTITION BY c.sector ORDER BY r.return_pct DESC) AS BIGINT) AS rank
+    FROM daily_return r JOIN dim_company c ON r.stock_sk = c.stock_sk
+    WHERE r.trade_date = (SELECT max(trade_date) FROM fact) AND r.return_pct IS NOT NULL
+) WHERE rank <= 3
+"""
+
+VOLUME_LEADERS_DAILY_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT trade_date, stock_sk, stock_symbol, volume, rank FROM (
+    SELECT f.trade_date, f.stock_sk, c.stock_symbol, CAST(sum(f.volume) AS BIGINT) AS volume,
+        CAST(rank() OVER (PARTITION BY f.trade_date ORDER BY sum(f.volume) DESC) AS BIGINT) AS rank
+    FROM fact f JOIN dim_company c ON f.stock_sk = c.stock_sk
+    GROUP BY f.trade_date, f.stock_sk, c.stock_symbol
+    HAVING sum(f.volume) IS NOT NULL
+) WHERE rank <= 10
+"""
+
+DIVIDEND_EVENTS_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, trade_date, price_time, dividends, open_price FROM fact WHERE dividends > 0
+"""
+
+SPLIT_EVENTS_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, trade_date, price_time, stock_splits AS ratio FROM fact WHERE stock_splits > 0
+"""
+
+SPLIT_ADJUSTED_PRICES_SQL = "WITH " + PRICE_FACT_CTE + """,
+factors AS (
+    SELECT d.stock_sk, d.trade_date,
+        coalesce((SELECT product(CAST(s.stock_splits AS DOUBLE)) FROM fact s
+                  WHERE s.stock_sk = d.stock_sk AND s.trade_date > d.trade_date AND s.stock_splits > 0), 1.0) AS factor
+    FROM (SELECT DISTINCT stock_sk, trade_date FROM fact) d
+)
+SELECT f.stock_sk, f.price_time,
+    CAST(f.open_price AS DOUBLE) / x.factor AS adj_open,
+    CAST(f.high_price AS DOUBLE) / x.factor AS adj_high,
+    CAST(f.low_price AS DOUBLE) / x.factor AS adj_low,
+    CAST(f.close_price AS DOUBLE) / x.factor AS adj_close,
+    CAST(f.volume AS DOUBLE) * x.factor AS adj_volume
+FROM fact f JOIN factors x USING (stock_sk, trade_date)
+"""
+
+SESSION_GRID_CTE = """,
+grid_dates AS (SELECT DISTINCT trade_date FROM fact),
+grid AS (
+    SELECT trade_date, CAST(trade_date AS TIMESTAMP) + INTERVAL 570 MINUTE + INTERVAL 5 MINUTE * i AS slot_time
+    FROM grid_dates, range(78) t(i)
+),
+on_grid AS (
+    SELECT f.* FROM fact f JOIN grid g ON f.price_time = g.slot_time
+)
+"""
+
+BAR_GAPS_SQL = "WITH " + PRICE_FACT_CTE + SESSION_GRID_CTE + """
+SELECT o.stock_sk, o.trade_date, count(*) AS present, 78 - count(*) AS missing,
+    (SELECT min(g.slot_time) FROM grid g WHERE g.trade_date = o.trade_date
+       AND g.slot_time NOT IN (SELECT price_time FROM on_grid x
+                               WHERE x.stock_sk = o.stock_sk AND x.trade_date = o.trade_date)) AS first_missing
+FROM on_grid o GROUP BY o.stock_sk, o.trade_date
+"""
+
+GAP_FILLED_BARS_SQL = "WITH " + PRICE_FACT_CTE + SESSION_GRID_CTE + """,
+spans AS (SELECT stock_sk, min(price_time) AS first_t, max(price_time) AS last_t FROM on_grid GROUP BY stock_sk),
+cells AS (
+    SELECT s.stock_sk, g.slot_time AS price_time FROM spans s JOIN grid g
+    ON g.slot_time BETWEEN s.first_t AND s.last_t
+)
+SELECT c.stock_sk, c.price_time,
+    CASE WHEN f.stock_sk IS NULL THEN carry.close_price ELSE f.open_price END AS open_price,
+    CASE WHEN f.stock_sk IS NULL THEN carry.close_price ELSE f.high_price END AS high_price,
+    CASE WHEN f.stock_sk IS NULL THEN carry.close_price ELSE f.low_price END AS low_price,
+    CASE WHEN f.stock_sk IS NULL THEN carry.close_price ELSE f.close_price END AS close_price,
+    CASE WHEN f.stock_sk IS NULL THEN 0 ELSE f.volume END AS volume,
+    f.stock_sk IS NULL AS filled
+FROM cells c
+LEFT JOIN fact f ON f.stock_sk = c.stock_sk AND f.price_time = c.price_time
+LEFT JOIN LATERAL (
+    SELECT close_price FROM fact p
+    WHERE p.stock_sk = c.stock_sk AND p.price_time < c.price_time AND p.close_price IS NOT NULL
+    ORDER BY p.price_time DESC LIMIT 1
+) carry ON true
+"""
+
+BAR_ANOMALY_DETECTION_SQL = "WITH " + PRICE_FACT_CTE + """,
+scored AS (
+    SELECT stock_sk, price_time, open_price,
+        avg(CAST(open_price AS DOUBLE)) OVER w AS m,
+        stddev_pop(CAST(open_price AS DOUBLE)) OVER w AS s,
+        count(*) OVER w AS n
+    FROM fact WHERE open_price IS NOT NULL
+    WINDOW w AS (PARTITION BY stock_sk ORDER BY price_time ROWS BETWEEN 78 PRECEDING AND 1 PRECEDING)
+)
+SELECT stock_sk, price_time, open_price, (CAST(open_price AS DOUBLE) - m) / s AS z
+FROM scored WHERE n >= 20 AND s > 0 AND abs((CAST(open_price AS DOUBLE) - m) / s) >= 6
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.operators import bars as B
 from barlake.operators import stats as S
 from barlake.plans.common import landed_fact, prepare
 from barlake.sources import landing
@@ -65,3 +66,90 @@ def stale_symbols_report(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_over_hour_return_report(spark: SparkSession, root: str) -> DataFrame:
     return S.hour_over_hour_return(snapshot(spark, root))
+
+
+# Bar analytics over the price fact.
+
+def hourly_ohlcv_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.hourly_ohlcv(fact)
+
+
+def daily_ohlcv_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.daily_ohlcv(fact)
+
+
+def hourly_vwap_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.hourly_vwap(fact)
+
+
+def daily_return_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.daily_return(fact)
+
+
+def intraday_volatility_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.intraday_volatility(fact)
+
+
+def moving_average_60min_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.moving_average_60min(fact)
+
+
+def ewma_open_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.ewma_open(fact)
+
+
+def sector_hourly_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, dim = _fact_and_dim(spark, root)
+    return B.sector_hourly_stats(fact, dim)
+
+
+def sector_leaders_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, dim = _fact_and_dim(spark, root)
+    return B.sector_leaders(fact, dim)
+
+
+def volume_leaders_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, dim = _fact_and_dim(spark, root)
+    return B.volume_leaders_daily(fact, dim)
+
+
+def dividend_events_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.dividend_events(fact)
+
+
+def split_events_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.split_events(fact)
+
+
+def split_adjusted_prices_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.split_adjusted_prices(fact)
+
+
+def bar_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.bar_gaps(fact)
+
+
+def gap_filled_bars_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.gap_filled_bars(fact)
+
+
+def volume_quantiles_approx_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.volume_quantiles_approx(fact)
+
+
+def bar_anomaly_detection_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return B.bar_anomaly_detection(fact)

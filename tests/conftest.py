@@ -55,14 +55,14 @@ def duck(sf: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    import datetime as dt
+
+    import pandas as pd
+
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
-    try:
-        import pandas as pd
-        if v is pd.NaT:
-            return None
-    except ImportError:
-        pass
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "to_pydatetime"):

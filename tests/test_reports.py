@@ -19,6 +19,21 @@ CASES = [
     (reports.top_performers_per_hour_report, SQL.TOP_PERFORMERS_PER_HOUR_SQL, 3, 1e-9),
     (reports.stale_symbols_report, SQL.STALE_SYMBOLS_SQL, 1, 0),
     (reports.hour_over_hour_return_report, SQL.HOUR_OVER_HOUR_RETURN_SQL, 3, 1e-4),
+    (reports.hourly_ohlcv_report, SQL.HOURLY_OHLCV_SQL, 2, 1e-9),
+    (reports.daily_ohlcv_report, SQL.DAILY_OHLCV_SQL, 2, 1e-9),
+    (reports.hourly_vwap_report, SQL.HOURLY_VWAP_SQL, 2, 1e-9),
+    (reports.daily_return_report, SQL.DAILY_RETURN_SQL, 2, 1e-9),
+    (reports.intraday_volatility_report, SQL.INTRADAY_VOLATILITY_SQL, 2, 1e-7),
+    (reports.moving_average_60min_report, SQL.MOVING_AVERAGE_60MIN_SQL, 2, 1e-9),
+    (reports.sector_hourly_stats_report, SQL.SECTOR_HOURLY_STATS_SQL, 2, 1e-9),
+    (reports.sector_leaders_report, SQL.SECTOR_LEADERS_SQL, 2, 1e-9),
+    (reports.volume_leaders_daily_report, SQL.VOLUME_LEADERS_DAILY_SQL, 2, 0),
+    (reports.dividend_events_report, SQL.DIVIDEND_EVENTS_SQL, 3, 0),
+    (reports.split_events_report, SQL.SPLIT_EVENTS_SQL, 3, 0),
+    (reports.split_adjusted_prices_report, SQL.SPLIT_ADJUSTED_PRICES_SQL, 2, 1e-9),
+    (reports.bar_gaps_report, SQL.BAR_GAPS_SQL, 2, 0),
+    (reports.gap_filled_bars_report, SQL.GAP_FILLED_BARS_SQL, 2, 0),
+    (reports.bar_anomaly_detection_report, SQL.BAR_ANOMALY_DETECTION_SQL, 2, 1e-6),
 ]
 
 
