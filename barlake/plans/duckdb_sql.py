@@ -316,3 +316,246 @@ scored AS (
 SELECT stock_sk, price_time, open_price, (CAST(open_price AS DOUBLE) - m) / s AS z
 FROM scored WHERE n >= 20 AND s > 0 AND abs((CAST(open_price AS DOUBLE) - m) / s) >= 6
 """
+
+# Landing-side reports.
+
+_BAR_KEYS = """
+    upper(trim(ticker)) AS tkey,
+    date_trunc('second', bar_time + INTERVAL 500 MILLISECOND) AS price_time
+"""
+
+_EMPTY_BAR = """(
+    (open_price IS NULL OR open_price::VARCHAR ILIKE '%nan%') AND
+    (high_price IS NULL OR high_price::VARCHAR ILIKE '%nan%') AND
+    (low_price IS NULL OR low_price::VARCHAR ILIKE '%nan%') AND
+    (close_price IS NULL OR close_price::VARCHAR ILIKE '%nan%') AND
+    (volume IS NULL OR volume::VARCHAR ILIKE '%nan%') AND
+    (dividends IS NULL OR dividends::VARCHAR ILIKE '%nan%') AND
+    (stock_splits IS NULL OR stock_splits::VARCHAR ILIKE '%nan%'))"""
+
+ROUND_BAR_TIMES_SQL = """
+SELECT upper(trim(ticker)) AS ticker,
+    date_trunc('second', bar_time + INTERVAL 500 MILLISECOND) AS price_time,
+    count(*) AS landed, count(DISTINCT bar_time) AS distinct_times
+FROM intraday_bars GROUP BY 1, 2
+"""
+
+LATEST_BAR_PER_KEY_SQL = "WITH " + PRICE_FACT_CTE.split("resolved AS")[0].rstrip().rstrip(",") + """
+SELECT ticker, price_time, open_price, high_price, low_price, close_price, volume, dividends, stock_splits, _seq
+FROM cleaned
+WHERE NOT (open_price IS NULL AND high_price IS NULL AND low_price IS NULL AND close_price IS NULL
+           AND volume IS NULL AND dividends IS NULL AND stock_splits IS NULL)
+QUALIFY row_number() OVER (PARTITION BY ticker, price_time ORDER BY _seq DESC) = 1
+"""
+
+SANITIZE_PROFILES_SQL = """
+SELECT nullif(lower(stock_symbol), '') AS stock_symbol, nullif(lower(shortName), '') AS shortName,
+    nullif(lower(address1), '') AS address1, nullif(lower(city), '') AS city,
+    nullif(lower(state), '') AS state, nullif(lower(zip), '') AS zip,
+    nullif(lower(country), '') AS country, nullif(lower(phone), '') AS phone,
+    nullif(lower(website), '') AS website, nullif(lower(industry), '') AS industry,
+    nullif(lower(sector), '') AS sector, _seq
+FROM company_profiles
+"""
+
+BAR_SANITY_VIOLATIONS_SQL = """
+WITH b AS (
+    SELECT bar_time, ticker, _seq,
+        CASE WHEN open_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE open_price END AS o,
+        CASE WHEN high_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE high_price END AS h,
+        CASE WHEN low_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE low_price END AS l,
+        CASE WHEN close_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE close_price END AS c,
+        CASE WHEN volume::VARCHAR ILIKE '%nan%' THEN NULL ELSE volume END AS v
+    FROM intraday_bars
+)
+SELECT bar_time, ticker, _seq, 'high_below_low' AS "check" FROM b WHERE h < l
+UNION ALL SELECT bar_time, ticker, _seq, 'open_outside_range' FROM b WHERE o < l OR o > h
+UNION ALL SELECT bar_time, ticker, _seq, 'close_outside_range' FROM b WHERE c < l OR c > h
+UNION ALL SELECT bar_time, ticker, _seq, 'non_positive_price' FROM b WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0
+UNION ALL SELECT bar_time, ticker, _seq, 'bad_volume' FROM b WHERE v < 0 OR isinf(v) OR (NOT isinf(v) AND v <> floor(v))
+"""
+
+LATE_BAR_ARRIVALS_SQL = """
+WITH k AS (SELECT """ + _BAR_KEYS + """, _seq FROM intraday_bars),
+s AS (
+    SELECT tkey, price_time,
+        max(price_time) OVER (PARTITION BY tkey ORDER BY _seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM k
+)
+SELECT tkey AS ticker, count(*) AS landed_rows,
+    count(*) FILTER (WHERE seen > price_time) AS late_rows,
+    coalesce(max(epoch_us(seen) - epoch_us(price_time)) FILTER (WHERE seen > price_time) / 60000000.0, 0.0)
+        AS max_lateness_minutes
+FROM s GROUP BY tkey
+"""
+
+BAR_REVISIONS_SQL = """
+WITH k AS (
+    SELECT """ + _BAR_KEYS + """, _seq,
+        CASE WHEN open_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE open_price END AS o,
+        CASE WHEN high_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE high_price END AS h,
+        CASE WHEN low_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE low_price END AS l,
+        CASE WHEN close_price::VARCHAR ILIKE '%nan%' THEN NULL ELSE close_price END AS c,
+        CASE WHEN volume::VARCHAR ILIKE '%nan%' THEN NULL ELSE volume END AS v,
+        CASE WHEN dividends::VARCHAR ILIKE '%nan%' THEN NULL ELSE dividends END AS d,
+        CASE WHEN stock_splits::VARCHAR ILIKE '%nan%' THEN NULL ELSE stock_splits END AS s
+    FROM intraday_bars
+)
+SELECT tkey AS ticker, price_time, count(DISTINCT _seq) AS versions,
+    count(DISTINCT (o, h, l, c, v, d, s)) AS value_sets,
+    min(_seq) AS first_seq, max(_seq) AS last_seq,
+    arg_max_null(o, _seq) - arg_min_null(o, _seq) AS open_change
+FROM k GROUP BY 1, 2 HAVING count(DISTINCT _seq) > 1
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT 'intraday_bars' AS table_name, count(*) AS total_rows, count(DISTINCT _seq) AS distinct_rows,
+    count(*) - count(DISTINCT _seq) AS repeated FROM intraday_bars
+UNION ALL SELECT 'watchlist_panels', count(*), count(DISTINCT _seq), count(*) - count(DISTINCT _seq) FROM watchlist_panels
+UNION ALL SELECT 'company_profiles', count(*), count(DISTINCT _seq), count(*) - count(DISTINCT _seq) FROM company_profiles
+UNION ALL SELECT 'cash_flow_statements', count(*), count(DISTINCT _seq), count(*) - count(DISTINCT _seq) FROM cash_flow_statements
+"""
+
+SYMBOL_COVERAGE_DAILY_SQL = """
+WITH k AS (SELECT CAST(bar_time AS DATE) AS trade_date, upper(trim(ticker)) AS tkey FROM intraday_bars),
+known AS (SELECT DISTINCT upper(trim(stock_symbol)) AS tkey FROM dim_company)
+SELECT trade_date, count(*) AS landed_rows, count(DISTINCT k.tkey) AS distinct_tickers,
+    count(DISTINCT known.tkey) AS resolved_tickers,
+    count(DISTINCT k.tkey) - count(DISTINCT known.tkey) AS unknown_tickers
+FROM k LEFT JOIN known USING (tkey) GROUP BY trade_date
+"""
+
+PROFILE_COMPLETENESS_SQL = """
+WITH latest AS (
+    SELECT * FROM company_profiles
+    QUALIFY row_number() OVER (PARTITION BY lower(stock_symbol) ORDER BY _seq DESC) = 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, count(*) AS companies, count(*) FILTER (WHERE trim({f}, ' ') <> '') AS filled, "
+    f"count(*) FILTER (WHERE trim({f}, ' ') <> '') / count(*) AS filled_share FROM latest"
+    for f in ("shortName", "address1", "city", "state", "zip", "country", "phone", "website", "industry", "sector")
+)
+
+REJECTED_BARS_SQL = """
+WITH known AS (SELECT DISTINCT upper(trim(stock_symbol)) AS tkey FROM dim_company)
+SELECT bar_time, ticker, _seq,
+    CASE WHEN upper(trim(ticker)) NOT IN (SELECT tkey FROM known) THEN 'unknown_ticker' ELSE 'empty' END AS reason
+FROM intraday_bars
+WHERE upper(trim(ticker)) NOT IN (SELECT tkey FROM known) OR """ + _EMPTY_BAR + """
+"""
+
+REJECTED_STATEMENTS_SQL = """
+WITH s AS (SELECT lower(stock_symbol) AS sym, periods FROM cash_flow_statements
+           WHERE lower(stock_symbol) NOT IN (SELECT stock_symbol FROM dim_company))
+SELECT sym AS stock_symbol, count(*) AS statement_rows,
+    (SELECT count(DISTINCT k) FROM (SELECT unnest(map_keys(periods)) AS k FROM s s2 WHERE s2.sym = s.sym)) AS fiscal_dates
+FROM s GROUP BY sym
+"""
+
+RESOLVE_BAR_TICKERS_SQL = """
+SELECT b.ticker, d.stock_sk, d.stock_symbol, b.bars FROM
+    (SELECT ticker, count(*) AS bars FROM intraday_bars GROUP BY ticker) b
+JOIN dim_company d ON upper(trim(d.stock_symbol)) = upper(trim(b.ticker))
+"""
+
+RESOLVE_STATEMENT_SYMBOLS_SQL = """
+SELECT s.stock_symbol, d.stock_sk FROM (SELECT DISTINCT stock_symbol FROM cash_flow_statements) s
+LEFT JOIN dim_company d ON d.stock_symbol = lower(s.stock_symbol)
+"""
+
+_CLEAN_PROFILES = """
+clean AS (
+    SELECT nullif(lower(stock_symbol), '') AS stock_symbol, nullif(lower(shortName), '') AS company_name,
+        nullif(lower(address1), '') AS address1, nullif(lower(city), '') AS city,
+        nullif(lower(state), '') AS state, nullif(lower(zip), '') AS zip,
+        nullif(lower(country), '') AS country, nullif(lower(phone), '') AS phone,
+        nullif(lower(website), '') AS website, nullif(lower(industry), '') AS industry,
+        nullif(lower(sector), '') AS sector, _seq
+    FROM company_profiles
+),
+batch AS (
+    SELECT * FROM clean WHERE stock_symbol IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY stock_symbol ORDER BY _seq DESC) = 1
+)
+"""
+
+MERGE_ACTIONS_SQL = "WITH " + _CLEAN_PROFILES + """
+SELECT coalesce(t.stock_symbol, b.stock_symbol) AS stock_symbol,
+    CASE WHEN t.stock_symbol IS NOT NULL AND b.stock_symbol IS NOT NULL THEN 'updated'
+         WHEN b.stock_symbol IS NOT NULL THEN 'inserted' ELSE 'untouched' END AS action,
+    CASE WHEN t.stock_symbol IS NOT NULL AND b.stock_symbol IS NOT NULL THEN NOT (
+        t.company_name IS NOT DISTINCT FROM b.company_name AND t.address1 IS NOT DISTINCT FROM b.address1
+        AND t.city IS NOT DISTINCT FROM b.city AND t.state IS NOT DISTINCT FROM b.state
+        AND t.zip IS NOT DISTINCT FROM b.zip AND t.country IS NOT DISTINCT FROM b.country
+        AND t.phone IS NOT DISTINCT FROM b.phone AND t.website IS NOT DISTINCT FROM b.website
+        AND t.industry IS NOT DISTINCT FROM b.industry AND t.sector IS NOT DISTINCT FROM b.sector)
+    ELSE false END AS changed
+FROM dim_company t FULL OUTER JOIN batch b ON t.stock_symbol = b.stock_symbol
+"""
+
+_CASH_CELLS = """
+cells AS (
+    SELECT lower(stock_symbol) AS stock_symbol, replace(upper(line_item), ' ', '_') AS line_item,
+        CAST(e.key AS DATE) AS fiscal_date,
+        CASE WHEN e.value::VARCHAR ILIKE '%nan%' THEN NULL ELSE e.value END AS amount, _seq
+    FROM (SELECT *, unnest(map_entries(periods)) AS e FROM cash_flow_statements)
+),
+latest AS (
+    SELECT stock_symbol, line_item, fiscal_date, amount FROM cells
+    QUALIFY row_number() OVER (PARTITION BY stock_symbol, line_item, fiscal_date ORDER BY _seq DESC) = 1
+),
+fact_cells AS (
+    SELECT d.stock_sk, l.stock_symbol, l.fiscal_date, l.line_item, CAST(l.amount AS DECIMAL(24,2)) AS amount
+    FROM latest l JOIN dim_company d ON d.stock_symbol = l.stock_symbol
+),
+by_company AS (
+    SELECT f.stock_sk, d.stock_symbol, d.company_name, d.sector, f.fiscal_date, f.line_item, f.amount
+    FROM fact_cells f JOIN dim_company d USING (stock_sk) WHERE f.amount IS NOT NULL
+),
+items AS (
+    SELECT stock_sk, fiscal_date,
+        max(amount) FILTER (WHERE line_item = 'OPERATING_CASH_FLOW') AS op,
+        max(amount) FILTER (WHERE line_item = 'CAPITAL_EXPENDITURE') AS capex,
+        max(amount) FILTER (WHERE line_item = 'FREE_CASH_FLOW') AS fcf
+    FROM fact_cells GROUP BY stock_sk, fiscal_date
+)
+"""
+
+CASH_FLOW_BY_COMPANY_SQL = "WITH " + _CASH_CELLS + "SELECT * FROM by_company"
+
+FREE_CASH_FLOW_SQL = "WITH " + _CASH_CELLS + """
+SELECT stock_sk, fiscal_date, op AS operating, capex, op + capex AS computed_fcf, fcf AS reported_fcf,
+    fcf - (op + capex) AS difference FROM items
+"""
+
+TRAILING_TWELVE_MONTH_CASH_FLOW_SQL = "WITH " + _CASH_CELLS + """
+SELECT stock_sk, fiscal_date, count(*) OVER w AS quarters,
+    CASE WHEN count(*) OVER w = 4 AND fiscal_date - min(fiscal_date) OVER w <= 280 AND count(op) OVER w = 4
+         THEN sum(op) OVER w END AS ttm_operating,
+    CASE WHEN count(*) OVER w = 4 AND fiscal_date - min(fiscal_date) OVER w <= 280 AND count(capex) OVER w = 4
+         THEN sum(capex) OVER w END AS ttm_capex,
+    CASE WHEN count(*) OVER w = 4 AND fiscal_date - min(fiscal_date) OVER w <= 280 AND count(fcf) OVER w = 4
+         THEN sum(fcf) OVER w END AS ttm_fcf
+FROM items
+WINDOW w AS (PARTITION BY stock_sk ORDER BY fiscal_date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+CASH_FLOW_QOQ_CHANGE_SQL = "WITH " + _CASH_CELLS + """
+SELECT stock_sk, line_item, fiscal_date, amount, prev_amount, amount - prev_amount AS change,
+    CAST(amount - prev_amount AS DOUBLE) / NULLIF(abs(CAST(prev_amount AS DOUBLE)), 0) * 100 AS change_pct
+FROM (SELECT *, lag(amount) OVER (PARTITION BY stock_sk, line_item ORDER BY fiscal_date) AS prev_amount
+      FROM by_company)
+"""
+
+SECTOR_CASH_FLOW_TOTALS_SQL = "WITH " + _CASH_CELLS + """
+SELECT sector, fiscal_date, count(DISTINCT stock_sk) AS companies,
+    sum(amount) FILTER (WHERE line_item = 'OPERATING_CASH_FLOW') AS operating,
+    sum(amount) FILTER (WHERE line_item = 'FREE_CASH_FLOW') AS fcf
+FROM by_company WHERE line_item IN ('OPERATING_CASH_FLOW', 'FREE_CASH_FLOW')
+GROUP BY sector, fiscal_date
+"""
+
+LATEST_CASH_FLOW_ASOF_SQL = "WITH " + DAILY_OHLCV_CTE + "," + _CASH_CELLS + """
+SELECT d.stock_sk, d.trade_date, d.close, q.fiscal_date, q.op AS operating, q.fcf
+FROM daily d ASOF LEFT JOIN items q ON d.stock_sk = q.stock_sk AND q.fiscal_date <= d.trade_date
+"""

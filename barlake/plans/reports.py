@@ -7,7 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import bars as B
+from barlake.operators import cashflow as CF
+from barlake.operators import companies as C
+from barlake.operators import prices as P
+from barlake.operators import quality as Q
 from barlake.operators import stats as S
+from barlake.operators.reshape import melt_prices, normalize_columns, panel_columns
 from barlake.plans.common import landed_fact, prepare
 from barlake.sources import landing
 
@@ -153,3 +158,177 @@ def volume_quantiles_approx_report(spark: SparkSession, root: str) -> DataFrame:
 def bar_anomaly_detection_report(spark: SparkSession, root: str) -> DataFrame:
     fact, _ = _fact_and_dim(spark, root)
     return B.bar_anomaly_detection(fact)
+
+
+# Landing-side reports: cleaning, reshaping and quality of the feeds.
+
+def watchlist_symbols(spark: SparkSession, root: str) -> list[str]:
+    """The watchlist tickers, read from the wide panels' column names."""
+    panels = landing.read_watchlist_panels(spark, root)
+    return sorted(t.upper() for t in panel_columns(panels.columns))
+
+
+def round_bar_times_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.round_bar_times(landing.read_intraday_bars(spark, root))
+
+
+def latest_bar_per_key_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return P.latest_bar_per_key(landing.read_intraday_bars(spark, root))
+
+
+def normalize_columns_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return normalize_columns(landing.read_intraday_bars(spark, root), upper_case=False)
+
+
+def sanitize_profiles_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return C.sanitize_profiles(landing.read_company_profiles(spark, root))
+
+
+def melt_prices_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return melt_prices(landing.read_watchlist_panels(spark, root), drop_empty=True)
+
+
+def melt_prices_keep_empty_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return melt_prices(landing.read_watchlist_panels(spark, root), drop_empty=False)
+
+
+def scan_company_profiles_report(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of the watchlist tickers."""
+    prepare(spark)
+    profiles = landing.read_company_profiles(spark, root)
+    return landing.scan_company_profiles(profiles, watchlist_symbols(spark, root))
+
+
+def scan_cash_flows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Statements of the watchlist tickers."""
+    prepare(spark)
+    statements = landing.read_cash_flow_statements(spark, root)
+    return landing.scan_cash_flows(statements, watchlist_symbols(spark, root))
+
+
+def bar_sanity_violations_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.bar_sanity_violations(landing.read_intraday_bars(spark, root))
+
+
+def late_bar_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.late_bar_arrivals(landing.read_intraday_bars(spark, root))
+
+
+def bar_revisions_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.bar_revisions(landing.read_intraday_bars(spark, root))
+
+
+def duplicate_landings_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.duplicate_landings(
+        {
+            "intraday_bars": landing.read_intraday_bars(spark, root),
+            "watchlist_panels": landing.read_watchlist_panels(spark, root),
+            "company_profiles": landing.read_company_profiles(spark, root),
+            "cash_flow_statements": landing.read_cash_flow_statements(spark, root),
+        }
+    )
+
+
+def symbol_coverage_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.symbol_coverage_daily(landing.read_intraday_bars(spark, root), landing.read_dim_company(spark, root))
+
+
+def distinct_tickers_daily_approx_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.distinct_tickers_daily_approx(landing.read_intraday_bars(spark, root))
+
+
+def profile_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.profile_completeness(landing.read_company_profiles(spark, root))
+
+
+def rejected_bars_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.rejected_bars(landing.read_intraday_bars(spark, root), landing.read_dim_company(spark, root))
+
+
+def rejected_statements_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return CF.rejected_statements(
+        landing.read_cash_flow_statements(spark, root), landing.read_dim_company(spark, root)
+    )
+
+
+def panel_long_reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return Q.panel_long_reconciliation(
+        landing.read_watchlist_panels(spark, root), landing.read_intraday_bars(spark, root)
+    )
+
+
+def resolve_bar_tickers_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return C.resolve_bar_tickers(landing.read_intraday_bars(spark, root), landing.read_dim_company(spark, root))
+
+
+def resolve_statement_symbols_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return C.resolve_statement_symbols(
+        landing.read_cash_flow_statements(spark, root), landing.read_dim_company(spark, root)
+    )
+
+
+def merge_actions_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return C.merge_actions(landing.read_dim_company(spark, root), landing.read_company_profiles(spark, root))
+
+
+def assign_surrogate_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return C.assign_surrogate_keys(landing.read_dim_company(spark, root), landing.read_company_profiles(spark, root))
+
+
+# Cash-flow reports over the fact a load of the landed statements produces.
+
+def _cells(spark: SparkSession, root: str):
+    prepare(spark)
+    dim = landing.read_dim_company(spark, root)
+    return CF.cash_flow_cells(landing.read_cash_flow_statements(spark, root), dim), dim
+
+
+def cash_flow_by_company_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, dim = _cells(spark, root)
+    return CF.cash_flow_by_company(cells, dim)
+
+
+def free_cash_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, _ = _cells(spark, root)
+    return CF.free_cash_flow(cells)
+
+
+def trailing_twelve_month_cash_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, _ = _cells(spark, root)
+    return CF.trailing_twelve_month_cash_flow(cells)
+
+
+def cash_flow_qoq_change_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, dim = _cells(spark, root)
+    return CF.cash_flow_qoq_change(CF.cash_flow_by_company(cells, dim))
+
+
+def sector_cash_flow_totals_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, dim = _cells(spark, root)
+    return CF.sector_cash_flow_totals(CF.cash_flow_by_company(cells, dim))
+
+
+def latest_cash_flow_asof_report(spark: SparkSession, root: str) -> DataFrame:
+    cells, _ = _cells(spark, root)
+    fact, _ = _fact_and_dim(spark, root)
+    return CF.latest_cash_flow_asof(B.daily_ohlcv(fact), cells)
