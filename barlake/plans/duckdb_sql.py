@@ -559,3 +559,15 @@ LATEST_CASH_FLOW_ASOF_SQL = "WITH " + DAILY_OHLCV_CTE + "," + _CASH_CELLS + """
 SELECT d.stock_sk, d.trade_date, d.close, q.fiscal_date, q.op AS operating, q.fcf
 FROM daily d ASOF LEFT JOIN items q ON d.stock_sk = q.stock_sk AND q.fiscal_date <= d.trade_date
 """
+
+RETURN_CORRELATION_SQL = "WITH " + PRICE_FACT_CTE + """,
+r AS (
+    SELECT stock_sk, price_time,
+        CAST(close_price AS DOUBLE) / CAST(lag(close_price) OVER (PARTITION BY stock_sk, trade_date ORDER BY price_time) AS DOUBLE) - 1 AS r
+    FROM fact WHERE close_price IS NOT NULL
+)
+SELECT a.stock_sk AS stock_sk_a, b.stock_sk AS stock_sk_b, count(*) AS n, corr(a.r, b.r) AS correlation
+FROM r a JOIN r b ON a.price_time = b.price_time AND a.stock_sk < b.stock_sk
+WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 30
+"""

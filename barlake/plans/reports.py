@@ -10,9 +10,11 @@ from barlake.operators import bars as B
 from barlake.operators import cashflow as CF
 from barlake.operators import companies as C
 from barlake.operators import prices as P
+from barlake.operators import correlation as R
 from barlake.operators import quality as Q
 from barlake.operators import stats as S
 from barlake.operators.reshape import melt_prices, normalize_columns, panel_columns
+from barlake.plans import models as M
 from barlake.plans.common import landed_fact, prepare
 from barlake.sources import landing
 
@@ -332,3 +334,32 @@ def latest_cash_flow_asof_report(spark: SparkSession, root: str) -> DataFrame:
     cells, _ = _cells(spark, root)
     fact, _ = _fact_and_dim(spark, root)
     return CF.latest_cash_flow_asof(B.daily_ohlcv(fact), cells)
+
+
+# Correlation of returns across stocks.
+
+def return_correlation_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return R.return_correlation(fact)
+
+
+def correlation_clusters_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return R.correlation_clusters(R.return_correlation(fact).checkpoint())
+
+
+# Models over the price fact.
+
+def open_price_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return M.open_price_forecast(fact.checkpoint())
+
+
+def return_profile_clusters_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return M.return_profile_clusters(fact)
+
+
+def split_detection_report(spark: SparkSession, root: str) -> DataFrame:
+    fact, _ = _fact_and_dim(spark, root)
+    return M.split_detection(fact)

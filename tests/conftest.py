@@ -73,7 +73,8 @@ def _norm(v):
 
 
 def rows_of_pandas(pdf, columns):
-    return [tuple(_norm(r[c]) for c in columns) for _, r in pdf.iterrows()]
+    values = pdf[columns].astype(object).itertuples(index=False, name=None)
+    return [tuple(_norm(v) for v in row) for row in values]
 
 
 def rows_of_spark(df, columns):
