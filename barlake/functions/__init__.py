@@ -2,6 +2,7 @@
 
 from barlake.functions.columns import (
     clean_double,
+    epoch_micros,
     floor_hour,
     format_minute,
     format_second,

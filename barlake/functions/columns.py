@@ -41,14 +41,23 @@ def lower_or_null(c: ColumnOrName) -> Column:
     return F.nullif(F.lower(_col(c)), F.lit(""))
 
 
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, zone-free."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c))
+
+
 def micros_of_second(c: ColumnOrName) -> Column:
     """Microseconds past the whole second of a timestamp (0 .. 999999)."""
-    secs = F.date_part(F.lit("SECOND"), _col(c))
-    return (secs * 1_000_000).cast("long") % 1_000_000
+    return F.pmod(epoch_micros(c), F.lit(1_000_000))
 
 
 def round_to_second(c: ColumnOrName) -> Column:
-    """Round a TIMESTAMP_NTZ to the nearest whole second, halves up."""
+    """Round a TIMESTAMP_NTZ to the nearest whole second, halves up.
+
+    Plain integer arithmetic on the microsecond count, so no calendar or
+    zone logic runs per row.
+    """
     c = _col(c)
     us = micros_of_second(c)
     delta = F.when(us >= 500_000, F.lit(1_000_000) - us).otherwise(-us)
@@ -58,9 +67,7 @@ def round_to_second(c: ColumnOrName) -> Column:
 def floor_hour(c: ColumnOrName) -> Column:
     """Floor a TIMESTAMP_NTZ to the start of its clock hour."""
     c = _col(c)
-    into_hour = F.minute(c).cast("long") * 60_000_000 + (
-        F.date_part(F.lit("SECOND"), c) * 1_000_000
-    ).cast("long")
+    into_hour = F.pmod(epoch_micros(c), F.lit(3_600_000_000))
     return F.timestamp_add("MICROSECOND", -into_hour, c)
 
 

@@ -17,9 +17,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Outcomes of size checks, keyed by the plan and the exact files it reads, so
+# a table rewritten since (new file names) is counted again.
+_checked: dict[tuple, bool] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

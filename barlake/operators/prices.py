@@ -56,11 +56,14 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str], seq: str = "_seq") -> DataFrame:
     """Last-wins reduction: per key, the values of the row with the largest seq.
 
-    ``max_by`` is a declarative aggregate, so it combines map-side before the
-    shuffle on the key; rows that share the winning seq are landed copies.
+    One ``max_by`` per column rather than one over a struct: each keeps a
+    fixed-width buffer, so the aggregate runs hash-based and combines map-side
+    before the shuffle, and columns a query never reads are pruned from it.
+    All columns agree on the winning row because rows sharing the winning seq
+    are landed copies.
     """
-    winner = F.max_by(F.struct(*values, F.col(seq).alias(seq)), seq).alias("w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[f"w.{v}" for v in values], f"w.{seq}")
+    winners = [F.max_by(v, seq).alias(v) for v in values]
+    return df.groupBy(*keys).agg(*winners, F.max(seq).alias(seq))
 
 
 def latest_bar_per_key(bars: DataFrame) -> DataFrame:
