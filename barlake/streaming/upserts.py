@@ -12,13 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.functions.columns import ntz_literal
 from barlake.operators import companies as C
-from barlake.operators.prices import FACT_COLUMNS, clean_bars, latest_per_key, price_fact, symbol_keys
+from barlake.operators.prices import clean_bars, latest_per_key, price_fact, resolve_bars
 from barlake.operators.stats import hourly_stats
 from barlake.plans import loads as L
 from barlake.plans.common import DEFAULT_NOW, prepare
@@ -139,7 +138,7 @@ def stream_latest_bar(
         return sorted(r[0] for r in df.select("batch_id").distinct().collect())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_bars(batch).join(F.broadcast(symbol_keys(dim)), "ticker")
+        cleaned = resolve_bars(clean_bars(batch), dim)
         per_key = latest_per_key(cleaned, ["stock_sk", "price_time"], list(BAR_METRICS))
         candidate = per_key.groupBy("stock_sk").agg(
             F.max_by(F.struct("price_time", "_seq", "open_price", "close_price", "volume"), F.struct("price_time", "_seq")).alias("c")
