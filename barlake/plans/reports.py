@@ -13,7 +13,7 @@ from barlake.operators import prices as P
 from barlake.operators import correlation as R
 from barlake.operators import quality as Q
 from barlake.operators import stats as S
-from barlake.operators.reshape import melt_prices, normalize_columns, panel_columns
+from barlake.operators.reshape import melt_prices, metric_panel, normalize_columns, panel_columns
 from barlake.plans import models as M
 from barlake.plans.common import landed_fact, prepare
 from barlake.sources import landing
@@ -207,6 +207,24 @@ def scan_company_profiles_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.scan_company_profiles(profiles, watchlist_symbols(spark, root))
 
 
+def scan_price_bars_report(spark: SparkSession, root: str) -> DataFrame:
+    """The watchlist tickers' landed bars on their latest trade date."""
+    prepare(spark)
+    return landing.scan_price_bars(landing.read_intraday_bars(spark, root), watchlist_symbols(spark, root))
+
+
+def metric_panel_report(spark: SparkSession, root: str) -> DataFrame:
+    """The watchlist panels' open prices as a time x ticker table."""
+    prepare(spark)
+    return metric_panel(landing.read_watchlist_panels(spark, root), "open_price")
+
+
+def transpose_cash_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed statement as rows of fiscal dates and columns of line items."""
+    prepare(spark)
+    return CF.transpose_statements(landing.read_cash_flow_statements(spark, root))
+
+
 def scan_cash_flows_report(spark: SparkSession, root: str) -> DataFrame:
     """Statements of the watchlist tickers."""
     prepare(spark)

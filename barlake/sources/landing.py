@@ -7,6 +7,7 @@ the files, and a feed whose layout drifts fails at read time.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake import schemas
+from barlake.functions.columns import ticker_key
 from barlake.schemas import COMPANY_ATTRIBUTES, PROFILE_FIELDS
 
 FEEDS = {
@@ -117,3 +119,26 @@ def scan_cash_flows(statements: DataFrame, symbols: Iterable[str]) -> DataFrame:
     return statements.filter(F.lower("stock_symbol").isin(keys)).select(
         "stock_symbol", "line_item", "periods", "_seq"
     )
+
+
+def scan_price_bars(bars: DataFrame, symbols: Iterable[str], day: dt.date | None = None) -> DataFrame:
+    """Landed bars of the requested symbols on one trade date, as landed.
+
+    Tickers match the symbols ignoring case and outer spaces. Without ``day``
+    the latest date holding a bar of any requested symbol is taken, as a
+    scalar subquery, so the whole scan stays one lazy plan. The symbol list is
+    a parameter (a watchlist), so it joins as a broadcast semi-join.
+    """
+    spark = bars.sparkSession
+    keys = sorted({s.strip().upper() for s in symbols})
+    wanted = spark.createDataFrame([(k,) for k in keys], "symbol_key string")
+    chosen = (
+        bars.withColumn("symbol_key", ticker_key("ticker"))
+        .join(F.broadcast(wanted), "symbol_key", "left_semi")
+        .drop("symbol_key")
+    )
+    if day is None:
+        target = chosen.agg(F.max(F.to_date("bar_time"))).scalar()
+    else:
+        target = F.lit(day).cast("date")
+    return chosen.filter(F.to_date("bar_time") == target).select(*schemas.field_names(schemas.INTRADAY_BARS))
