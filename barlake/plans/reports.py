@@ -43,8 +43,13 @@ def hourly_stats_approx_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moving_average_report(spark: SparkSession, root: str) -> DataFrame:
+    """The moving average reads its input twice (rows and per-day counts).
+    Built from landed bars, the fact is a de-duplicating shuffle, so the four
+    columns it needs are written once to the shared folder instead of being
+    recomputed by both branches."""
     fact, dim = _fact_and_dim(spark, root)
-    return S.moving_average(fact, dim)
+    rows = fact.select("stock_sk", "price_time", "trade_date", "open_price").checkpoint()
+    return S.moving_average(rows, dim)
 
 
 def hourly_return_report(spark: SparkSession, root: str) -> DataFrame:
