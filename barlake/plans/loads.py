@@ -93,13 +93,18 @@ def _write_price_dates(spark: SparkSession, root: str, batch: DataFrame) -> None
         # skip the target's other dates.
         touched = target.join(F.broadcast(dates), "trade_date", "left_semi")
         merged = _merge_prices(touched, batch)
+        # The plan reads the partitions it replaces, so it is written to a
+        # staging folder first and the swap reads only the staged copy.
+        ordered = merged.select(*FACT_COLUMNS).sortWithinPartitions("trade_date", "stock_sk", "price_time")
+        source = _staged(ordered, "trade_date").select(*FACT_COLUMNS)
     else:
-        merged = batch.select(*FACT_COLUMNS)
-    ordered = merged.select(*FACT_COLUMNS).sortWithinPartitions("trade_date", "stock_sk", "price_time")
-    staged = _staged(ordered, "trade_date")
-    staged.select(*FACT_COLUMNS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("trade_date").parquet(location)
+        # Nothing of the target is read: write straight to the table. Spark
+        # writes under a hidden staging folder and renames each date into
+        # place at job commit, so readers never see half a date.
+        source = batch.select(*FACT_COLUMNS).sortWithinPartitions("trade_date", "stock_sk", "price_time")
+    source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(
+        location
+    )
 
 
 def _progress_location(root: str, load_id: str) -> str:
