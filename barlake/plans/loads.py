@@ -58,9 +58,14 @@ def _staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace a whole (unpartitioned) table with ``df`` via a staging copy."""
-    _staged(df).write.mode("overwrite").parquet(table_location(root, name))
+def replace_table(df: DataFrame, root: str, name: str, reads_target: bool = True) -> None:
+    """Replace a whole (unpartitioned) table with ``df``.
+
+    When ``df``'s plan reads the table it replaces, it goes through a staging
+    copy first, so the overwrite never deletes files it still has to read.
+    """
+    source = _staged(df) if reads_target else df
+    source.write.mode("overwrite").parquet(table_location(root, name))
 
 
 # ---------------------------------------------------------------- prices
@@ -228,7 +233,7 @@ def current_dim(spark: SparkSession, root: str, seed: DataFrame | None = None) -
     if not table_exists(spark, root, DIM):
         if seed is None:
             raise ValueError(f"no {DIM} under {root} and no seed given")
-        replace_table(seed.select(*schemas.field_names(schemas.DIM_COMPANY)), root, DIM)
+        replace_table(seed.select(*schemas.field_names(schemas.DIM_COMPANY)), root, DIM, reads_target=False)
     return read_table(spark, root, DIM)
 
 
@@ -285,11 +290,9 @@ def load_cash_flows(spark: SparkSession, statements: DataFrame, dim: DataFrame,
     )
     cells = CF.cash_flow_cells(statements, dim)
     batch = CF.cash_flow_fact(cells, now)
-    if table_exists(spark, root, CASH):
-        merged = _merge_cash(read_table(spark, root, CASH), batch, now)
-    else:
-        merged = batch
-    replace_table(merged, root, CASH)
+    exists = table_exists(spark, root, CASH)
+    merged = _merge_cash(read_table(spark, root, CASH), batch, now) if exists else batch
+    replace_table(merged, root, CASH, reads_target=exists)
     return read_table(spark, root, CASH)
 
 
@@ -480,5 +483,5 @@ def company_history_job(spark: SparkSession, landing_root: str) -> DataFrame:
     """Write the profile version history next to the dimension and return it."""
     root = _warehouse(spark)
     history = C.company_history(landing.read_company_profiles(spark, landing_root))
-    replace_table(history, root, "company_history")
+    replace_table(history, root, "company_history", reads_target=False)
     return read_table(spark, root, "company_history")
