@@ -197,7 +197,9 @@ def ewma_open(fact: DataFrame, span: int = 13) -> DataFrame:
         "decay double, seen long, day_first double"
     )
     rows = fact.select("stock_sk", "trade_date", "price_time", F.col("open_price").cast("double"))
-    local = rows.groupBy("stock_sk", "trade_date").applyInPandas(local_pass, local_schema)
+    # Both the per-day summary and the final join read the pandas pass; a
+    # reliable checkpoint runs it once.
+    local = rows.groupBy("stock_sk", "trade_date").applyInPandas(local_pass, local_schema).checkpoint()
 
     days = local.groupBy("stock_sk", "trade_date").agg(
         F.max_by("local", "price_time").alias("day_local"),

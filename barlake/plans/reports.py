@@ -113,8 +113,11 @@ def moving_average_60min_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ewma_open_report(spark: SparkSession, root: str) -> DataFrame:
+    """The EWMA reads the fact twice (its input and the final join); built
+    from landed bars, the columns it needs are written once."""
     fact, _ = _fact_and_dim(spark, root)
-    return B.ewma_open(fact)
+    rows = fact.select("stock_sk", "trade_date", "price_time", "open_price").checkpoint()
+    return B.ewma_open(rows)
 
 
 def sector_hourly_stats_report(spark: SparkSession, root: str) -> DataFrame:
