@@ -108,3 +108,58 @@ def test_company_history_matches_pandas(spark, sf_dir):
             nxt = starts[i + 1][0] if i + 1 < len(starts) else None
             want.append((symbol, seq, nxt, nxt is None, *attrs))
     assert got == sorted(want, key=_text)
+
+
+def _round_second(ts):
+    return (ts + pd.Timedelta(microseconds=500_000)).floor("s")
+
+
+def _latest(rows):
+    best = {}
+    for key, seq, op, cl in rows:
+        if key not in best or seq > best[key][0]:
+            best[key] = (seq, op, cl)
+    return {k: (v[1], v[2]) for k, v in best.items()}
+
+
+def _val(v):
+    return None if _missing(v) else float(v)
+
+
+def test_panel_long_reconciliation_matches_pandas(spark, sf_dir):
+    from barlake.plans import reports
+
+    out = reports.panel_long_reconciliation_report(spark, sf_dir).collect()
+    panels = _pdf(sf_dir, "watchlist_panels")
+    tickers = sorted({c[len(m) + 1:] for c in panels.columns for m in PANEL_METRICS if c.startswith(m + "_")})
+    panel_rows = []
+    for row in panels.to_dict("records"):
+        for t in tickers:
+            vals = [row.get(f"{m}_{t}") for m in BAR_METRICS]
+            if all(_missing(v) for v in vals):
+                continue
+            key = (t.upper(), _round_second(row["bar_time"]).to_pydatetime())
+            panel_rows.append((key, row["_seq"], _val(row.get(f"open_price_{t}")), _val(row.get(f"close_price_{t}"))))
+    bars = _pdf(sf_dir, "intraday_bars")
+    wanted = {t.upper() for t in tickers}
+    long_rows = []
+    for row in bars.to_dict("records"):
+        if row["ticker"] is None:
+            continue
+        t = row["ticker"].strip().upper()
+        if t not in wanted or all(_missing(row[m]) for m in BAR_METRICS):
+            continue
+        key = (t, _round_second(row["bar_time"]).to_pydatetime())
+        long_rows.append((key, row["_seq"], _val(row["open_price"]), _val(row["close_price"])))
+    panel, long = _latest(panel_rows), _latest(long_rows)
+    want = []
+    for key in set(panel) | set(long):
+        p, q = panel.get(key), long.get(key)
+        if q is None:
+            want.append((*key, "panel_only", p[0], None, p[1], None))
+        elif p is None:
+            want.append((*key, "long_only", None, q[0], None, q[1]))
+        elif p != q:
+            want.append((*key, "differs", p[0], q[0], p[1], q[1]))
+    got = [(r.ticker, r.price_time, r.status, r.panel_open, r.long_open, r.panel_close, r.long_close) for r in out]
+    assert sorted(got, key=_text) == sorted(want, key=_text)

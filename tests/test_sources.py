@@ -8,6 +8,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 
 from barlake.operators import cashflow as CF
 from barlake.operators.reshape import metric_panel
@@ -88,3 +89,17 @@ def test_transpose_statements_matches_pandas(spark, sf_dir):
     for (sym, item, day), (_, amount) in cells.items():
         got = rows[(sym, day)][str(item) if item is not None else "null"]
         assert _num(got) == amount, (sym, item, day)
+
+
+def test_normalize_columns_renames_only(spark):
+    from barlake.operators.reshape import normalize_columns
+
+    df = spark.createDataFrame([(1.5, float("nan"), "x")], "`Open Price` double, `close price` double, Ticker string")
+    out = normalize_columns(df)
+    assert out.columns == ["open_price", "close_price", "ticker"]
+    row = out.collect()[0]
+    assert row.open_price == 1.5 and math.isnan(row.close_price) and row.ticker == "x"
+    assert normalize_columns(df, upper_case=True).columns == ["OPEN_PRICE", "CLOSE_PRICE", "TICKER"]
+    clash = spark.createDataFrame([(1, 2)], "`a b` int, a_b int")
+    with pytest.raises(ValueError):
+        normalize_columns(clash)
