@@ -38,7 +38,10 @@ def hourly_stats(fact: DataFrame, dim: DataFrame) -> DataFrame:
     ``avg`` of DECIMAL(18,6) is DECIMAL(22,10), rounded half up. The exact
     percentile interpolates at p*(n-1); opens carry six decimals and p*(n-1)
     two, so the value has at most eight and the DECIMAL(20,8) cast is exact.
-    Both aggregates combine map-side before the shuffle on the group key.
+    Both aggregates combine map-side before the shuffle on the group key. The
+    exact percentile buffers a group's values, and a group is one company's
+    clock hour: at most 3,600 fact rows, since the fact keeps one row per
+    stock and whole second.
     """
     joined = with_company(fact, dim).withColumn("hour", floor_hour("price_time"))
     agg = joined.groupBy("stock_symbol", "company_name", "hour").agg(
