@@ -139,13 +139,18 @@ def upsert_prices(
     With a ``load_id`` every committed group of dates is recorded under
     ``_progress``; rerunning the same load skips those dates, so a load that
     stopped anywhere -- even mid-write, which leaves only staging files --
-    completes without duplicates or gaps. The batch is checkpointed once so
-    the groups do not recompute it.
+    completes without duplicates or gaps. With progress tracking the batch is
+    checkpointed once so listing its dates and writing the groups do not
+    recompute it; a plain upsert writes it in one pass.
     """
-    batch = batch.checkpoint()
     if dates_per_commit is None and load_id is None:
+        # A merge reads the batch twice (its dates and the join); a first
+        # write into an empty table reads it once.
+        if table_exists(spark, root, PRICES):
+            batch = batch.checkpoint()
         _write_price_dates(spark, root, batch)
         return
+    batch = batch.checkpoint()
     # Trade dates are a calendar-bounded list, not data.
     all_dates = sorted(r[0] for r in batch.select("trade_date").distinct().collect())
     done = committed_dates(spark, root, load_id) if load_id else set()
