@@ -81,7 +81,8 @@ class Encoder:
             certain[ord(a), ord(b)] = ids == alone[a] + alone[b] and longer == alone[a] + followed[b]
         if certain[ord("a"), 32]:
             certain[128:, 32] = ~inside[128:, 32]
-        certain[32] = False  # a space stays with what follows it, which keeps the parts few
+        # How a run of white space splits depends on what follows, so it stays with that.
+        certain[[9, 10, 11, 12, 13, 32]] = False
         return certain
 
     def _places(self, parts: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
