@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.components import link_components
-from barlake.llm.tables import read_table, stored
+from barlake.llm.tables import read_table, stored, with_ids
 from barlake.llm.words import hash_words, mix, shingles, slices
 
 #: Cells of the table of n-gram frequencies, which every executor gets whole.
@@ -140,7 +140,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     )
     kept = stored(near, f"{label}-pairs")
     ends = kept.select(F.col("a").alias("doc_id")).union(kept.select("b")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi"), f"{label}-texts")
+    texts = stored(with_ids(docs.select("doc_id", "text"), ends), f"{label}-texts")
     both = kept.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     links = both.filter(similar_texts(F.col("text_a"), F.col("text_b"), size, percent))
     return stored(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{label}-links")

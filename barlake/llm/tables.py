@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.session import new_run_dir
 
@@ -23,3 +24,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def adding(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add."""
     return df.drop(*names)
+
+
+#: Ids that may be sent to every executor (16 MB of numbers).
+BROADCAST_IDS = 2_000_000
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among the different ``ids``.
+
+    Ids counted to be few go to where the texts are; more of them make texts and
+    ids meet in a shuffle."""
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
