@@ -23,8 +23,11 @@ from barlake.llm.words import hash_runs, slices, text_bytes
 
 #: Different parts whose ids one Python worker remembers (about 40 bytes each).
 REMEMBERED = 3_000_000
-#: Ids decoded in one call.
-DECODED_IDS = 1 << 20
+#: Bytes of text encoded at once, parts given to the library and ids decoded in
+#: one call: what the library returns takes about a kilobyte for each part.
+SLICE = 1 << 20
+PARTS = 4096
+DECODED_IDS = 1 << 18
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -35,17 +38,23 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(path: str):
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    return model
+
+
 class Encoder:
     """Encodes columns of texts with the tokenizer in the file ``path``."""
 
     def __init__(self, path: str):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.model.no_truncation()
-        self.model.no_padding()
+        self.model = tokenizer_of(path)
         self.certain = self._certain_cuts()
         self._forget()
 
@@ -56,7 +65,11 @@ class Encoder:
         self.ids = np.empty(0, np.int32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [
+            e.ids
+            for i in range(0, len(texts), PARTS)
+            for e in self.model.encode_batch_fast(texts[i : i + PARTS], add_special_tokens=False)
+        ]
 
     def _certain_cuts(self) -> np.ndarray:
         """For each pair of bytes, whether a text may be cut between them."""
@@ -123,10 +136,6 @@ class Encoder:
         offsets = total[np.searchsorted(starts, bounds)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> list[str]:
-        """The text of each list of ids, special tokens included."""
-        return self.model.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
@@ -150,7 +159,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(tokenizer)
         for batch in batches:
-            for first, texts in slices(batch.column(text)):
+            for first, texts in slices(batch.column(text), SLICE):
                 yield _with_column(batch, first, "token_ids", model.encode(texts))
 
     return docs.mapInArrow(encode, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
@@ -162,7 +171,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataF
     docs = adding(docs, "decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(tokenizer)
+        model = tokenizer_of(tokenizer)
         for batch in batches:
             lists = batch.column(ids).fill_null([]) if batch.column(ids).null_count else batch.column(ids)
             done = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
@@ -170,7 +179,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataF
             while first < len(lists):
                 last = max(first + 1, int(np.searchsorted(done, done[first] + DECODED_IDS, side="right")) - 1)
                 part = lists.slice(first, min(last, len(lists)) - first)
-                yield _with_column(batch, first, "decoded", pa.array(model.decode(part), pa.string()))
+                yield _with_column(batch, first, "decoded", pa.array(model.decode_batch(part.to_pylist(), skip_special_tokens=False), pa.string()))
                 first += len(part)
 
     return docs.mapInArrow(decode, StructType([*docs.schema, StructField("decoded", StringType())]))

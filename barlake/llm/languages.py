@@ -156,7 +156,7 @@ def language_shares(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("array<struct<lang:string,share:float>>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        max_bytes = max(1 << 16, (1 << 24) // max(4, len(model.names)))
+        max_bytes = max(1 << 16, (1 << 22) // max(4, len(model.names)))
         names = pa.array(model.names, pa.string())
         for texts in batches:
             parts = [mixtures(part, model) for _, part in slices(texts, max_bytes)]

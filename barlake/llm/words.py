@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes hashed in one numpy step. A longer run without white space is taken whole.
 PIECE = 1 << 20
 #: Bytes of text whose words are held at once; a longer text is a slice of its own.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
