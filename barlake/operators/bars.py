@@ -108,7 +108,7 @@ def intraday_volatility(fact: DataFrame) -> DataFrame:
     prev = F.last("close_price", ignorenulls=True).over(before)
     r = F.when(
         F.col("close_price").isNotNull() & prev.isNotNull(),
-        F.col("close_price").cast("double") / prev.cast("double") - 1.0,
+        F.try_divide(F.col("close_price").cast("double"), prev.cast("double")) - 1.0,
     )
     rets = fact.select("stock_sk", "trade_date", r.alias("r"))
     return rets.groupBy("stock_sk", "trade_date").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import clean_double, ntz_literal, round_to_second, ticker_key
-from barlake.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from barlake.operators.joins import small_side
 from barlake.schemas import BAR_METRICS, PRICE_DECIMAL
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "dividends", "stock_splits")
@@ -79,10 +79,7 @@ def symbol_keys(dim: DataFrame) -> DataFrame:
 
 def resolve_bars(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
     """Inner-join cleaned bars to every company whose symbol key equals theirs."""
-    keys = symbol_keys(dim)
-    if has_at_most(keys, BROADCAST_MAX_ROWS):
-        keys = F.broadcast(keys)
-    return cleaned.join(keys, "ticker", "inner")
+    return cleaned.join(small_side(symbol_keys(dim)), "ticker", "inner")
 
 
 def to_fact_row(df: DataFrame, now: dt.datetime) -> DataFrame:
@@ -101,19 +98,9 @@ def to_fact_row(df: DataFrame, now: dt.datetime) -> DataFrame:
 def price_fact(bars: DataFrame, dim: DataFrame, now: dt.datetime) -> DataFrame:
     """The price fact a load of ``bars`` produces against ``dim``.
 
-    With a dimension proven small the resolve is a broadcast join inside the
-    scan stage, unknown tickers drop before the shuffle, and last-wins runs on
-    (stock_sk, price_time). Otherwise bars are first reduced on (ticker key,
-    price_time) -- equivalent, because every company a row resolves to shares
-    its key -- and only the reduced rows are joined.
+    Tickers are resolved first, so unknown ones drop before the shuffle, and the
+    last arrival per (stock_sk, price_time) is kept. The narrow key table is
+    broadcast only if it is counted to be small.
     """
-    cleaned = clean_bars(bars)
-    keys = symbol_keys(dim)
-    metrics = list(BAR_METRICS)
-    if has_at_most(keys, BROADCAST_MAX_ROWS):
-        resolved = cleaned.join(F.broadcast(keys), "ticker", "inner")
-        latest = latest_per_key(resolved, ["stock_sk", "price_time"], metrics)
-    else:
-        reduced = latest_per_key(cleaned, ["ticker", "price_time"], metrics)
-        latest = reduced.join(keys, "ticker", "inner")
+    latest = latest_per_key(resolve_bars(clean_bars(bars), dim), ["stock_sk", "price_time"], list(BAR_METRICS))
     return to_fact_row(latest, now)

@@ -100,18 +100,24 @@ def _write_price_dates(spark: SparkSession, root: str, batch: DataFrame) -> None
         merged = _merge_prices(touched, batch)
         # The plan reads the partitions it replaces, so it is written to a
         # staging folder first and the swap reads only the staged copy.
-        ordered = merged.select(*FACT_COLUMNS).sortWithinPartitions("trade_date", "stock_sk", "price_time")
+        ordered = _by_date(merged.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
         source = _staged(ordered, "trade_date").select(*FACT_COLUMNS)
     else:
         # Nothing of the target is read: write straight to the table. Spark
         # writes under a hidden staging folder and renames each date into
         # place at job commit, so readers never see half a date.
-        source = batch.select(*FACT_COLUMNS).sortWithinPartitions("trade_date", "stock_sk", "price_time")
+        source = _by_date(batch.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
     source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(
         location
     )
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Bring each trade date's rows together, large dates in several partitions,
+    so that the files of a date follow its size and not the number of tasks."""
+    return rows.hint("rebalance", F.col("trade_date"))
+
+
 def _progress_location(root: str, load_id: str) -> str:
     return f"{table_location(root, '_progress')}/{load_id}"
 

@@ -155,3 +155,14 @@ def test_cash_flow_upsert_keeps_absent_items_and_adds_new(spark):
     assert r.inserted_at == NOW
     rejects = L.read_table(spark, root, "rejected_statements").collect()
     assert [x.stock_symbol for x in rejects] == ["zzz"]
+
+
+def test_files_of_a_date_follow_its_size(spark, tmp_path):
+    """Many small tasks that each hold every date still give one small file a date."""
+    rows = [(i, i % 4) for i in range(400)]
+    batch = spark.createDataFrame(rows, "stock_sk long, day int").repartition(16).selectExpr(
+        "stock_sk", "timestamp_ntz'2026-02-02 09:30:00' + make_dt_interval(day) as price_time",
+        "date'2026-02-02' + day as trade_date",
+    )
+    L._by_date(batch).write.partitionBy("trade_date").parquet(str(tmp_path / "fact"))
+    assert len(list((tmp_path / "fact").glob("trade_date=*/*.parquet"))) == 4
