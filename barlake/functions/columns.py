@@ -95,8 +95,9 @@ def percent_change(value: ColumnOrName, base: ColumnOrName, scale: int = 2) -> C
     """(value - base) / base * 100 in exact decimal arithmetic, rounded half away
     from zero to ``scale`` places and returned as DOUBLE; NULL for a zero base."""
     value, base = _col(value), _col(base)
-    safe_base = F.when(base != 0, base)
-    # Divide before scaling by 100: the quotient keeps 15 decimals, so the
-    # final half-away-from-zero rounding sees the exact digits it needs.
-    ratio = (value - base) / safe_base
-    return F.round(ratio * F.lit(100).cast("decimal(3,0)"), scale).cast("double")
+    # Half steps of the last place, cut to whole steps: what is divided is a
+    # multiple of the divisor, so no quotient is rounded on the way.
+    halves = F.abs(value - base) * F.lit(2 * 100 * 10**scale) + F.abs(base)
+    step = F.abs(F.when(base != 0, base)) * F.lit(2)
+    steps = ((halves - halves % step) / step).cast("double")
+    return F.when((value < base) == (base < 0), steps).otherwise(-steps) / F.lit(float(10**scale)) + F.lit(0.0)

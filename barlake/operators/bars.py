@@ -406,13 +406,15 @@ def gap_filled_bars(fact: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy("stock_sk").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    incoming = day_close.select(
+    # The grid's days count too, so a day without any row still gets the close.
+    days = day_close.join(stock_days.select("stock_sk", "trade_date"), ["stock_sk", "trade_date"], "full_outer")
+    incoming = days.select(
         "stock_sk", "trade_date", F.last("day_close", ignorenulls=True).over(earlier_days).alias("incoming")
     )
     earlier_rows = Window.partitionBy("stock_sk", "trade_date").orderBy("price_time").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    with_carry = merged.join(small_side(incoming), ["stock_sk", "trade_date"], "left").withColumn(
+    with_carry = merged.join(incoming, ["stock_sk", "trade_date"], "left").withColumn(
         "carried",
         F.coalesce(F.last("close_price", ignorenulls=True).over(earlier_rows), F.col("incoming")),
     )

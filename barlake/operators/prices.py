@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.columns import clean_double, ntz_literal, round_to_second, ticker_key
@@ -53,6 +53,16 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     ).filter(~all_null(*BAR_METRICS))
 
 
+def fits_fact() -> Column:
+    """True when every value of a bar fits its column of the fact."""
+    types = dict.fromkeys(PRICE_COLUMNS, PRICE_DECIMAL) | {"volume": "long"}
+    fits = F.lit(True)
+    for name, kind in types.items():
+        value = clean_double(name)
+        fits = fits & (value.isNull() | value.try_cast(kind).isNotNull())
+    return fits
+
+
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str], seq: str = "_seq") -> DataFrame:
     """Last-wins reduction: per key, the values of the row with the largest seq.
 
@@ -98,9 +108,11 @@ def to_fact_row(df: DataFrame, now: dt.datetime) -> DataFrame:
 def price_fact(bars: DataFrame, dim: DataFrame, now: dt.datetime) -> DataFrame:
     """The price fact a load of ``bars`` produces against ``dim``.
 
+    Bars with a value too large for the fact are left out, as they are rejected.
     Tickers are resolved first, so unknown ones drop before the shuffle, and the
     last arrival per (stock_sk, price_time) is kept. The narrow key table is
     broadcast only if it is counted to be small.
     """
-    latest = latest_per_key(resolve_bars(clean_bars(bars), dim), ["stock_sk", "price_time"], list(BAR_METRICS))
+    usable = clean_bars(bars).filter(fits_fact())
+    latest = latest_per_key(resolve_bars(usable, dim), ["stock_sk", "price_time"], list(BAR_METRICS))
     return to_fact_row(latest, now)

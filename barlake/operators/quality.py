@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import lower_or_null, missing, round_to_second, ticker_key
 from barlake.operators.joins import small_side
+from barlake.operators.prices import fits_fact
 from barlake.operators.reshape import all_missing, melt_prices, panel_columns
 from barlake.schemas import BAR_METRICS, PROFILE_FIELDS
 
@@ -212,11 +213,14 @@ def profile_completeness(profiles: DataFrame) -> DataFrame:
 
 
 def rejected_bars(bars: DataFrame, dim: DataFrame) -> DataFrame:
-    """Landed rows a price load cannot use: unknown ticker, or no values."""
+    """Landed rows a price load cannot use: unknown ticker, no values, or a
+    value too large for the fact."""
     known = dim.select(ticker_key("stock_symbol").alias("key")).distinct().withColumn("known", F.lit(True))
     joined = bars.withColumn("key", ticker_key("ticker")).join(small_side(known), "key", "left")
-    reason = F.when(F.col("known").isNull(), F.lit("unknown_ticker")).when(
-        all_missing(*BAR_METRICS), F.lit("empty")
+    reason = (
+        F.when(F.col("known").isNull(), F.lit("unknown_ticker"))
+        .when(all_missing(*BAR_METRICS), F.lit("empty"))
+        .when(~fits_fact(), F.lit("out_of_range"))
     )
     return joined.select("bar_time", "ticker", "_seq", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

@@ -5,21 +5,19 @@ Tables live under one warehouse root:
 * ``dim_company`` -- the company dimension (type 1).
 * ``fact_price_intraday`` -- partitioned by ``trade_date``.
 * ``fact_cashflow_quarterly`` -- one column per line item.
-* ``mv_price_intraday_stats`` -- the hourly snapshot, one ``snapshot_version``
-  partition per build or refresh.
-* ``rejected_bars`` / ``rejected_statements`` -- quarantined input.
+* ``mv_price_intraday_stats`` -- the hourly snapshot.
+* ``rejected_bars`` / ``rejected_statements`` -- quarantined input of all loads.
 * ``_progress/<load id>`` -- trade dates a price load has committed.
 
-Every rewrite is computed into a staging folder under the shared checkpoint
-folder first, so no job overwrites a path its own plan is still reading. Price
-upserts replace only the trade-date partitions the batch touches (dynamic
-partition overwrite); each partition swap is one directory move at job commit,
-so a reader sees a date's old or new files, never half of them.
+``barlake.sources.warehouse`` stores every write as a new version, so a load
+that dies keeps all earlier rows and readers never see half a write. Price
+upserts bring new versions of the trade dates in the batch only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -29,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.columns import ntz_literal
 from barlake.operators import cashflow as CF
 from barlake.operators import companies as C
 from barlake.operators import quality as Q
@@ -38,7 +37,7 @@ from barlake.operators.stats import hourly_stats
 from barlake.plans.common import DEFAULT_NOW, prepare
 from barlake.session import new_run_dir
 from barlake.sources import landing
-from barlake.sources.warehouse import read_table, table_exists, table_location
+from barlake.sources.warehouse import read_table, table_exists, table_location, write_table
 
 DIM = "dim_company"
 PRICES = "fact_price_intraday"
@@ -47,27 +46,6 @@ SNAPSHOT = "mv_price_intraday_stats"
 ALL_TABLES = (DIM, CASH, PRICES)
 
 
-def _staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and read it back."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, "staging")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
-def replace_table(df: DataFrame, root: str, name: str, reads_target: bool = True) -> None:
-    """Replace a whole (unpartitioned) table with ``df``.
-
-    When ``df``'s plan reads the table it replaces, it goes through a staging
-    copy first, so the overwrite never deletes files it still has to read.
-    """
-    source = _staged(df) if reads_target else df
-    source.write.mode("overwrite").parquet(table_location(root, name))
-
-
 # ---------------------------------------------------------------- prices
 
 
@@ -90,26 +68,15 @@ def _merge_prices(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _write_price_dates(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Upsert ``batch`` into the price fact, rewriting only its trade dates."""
-    location = table_location(root, PRICES)
+    rows = batch
     if table_exists(spark, root, PRICES):
-        target = read_table(spark, root, PRICES)
         dates = batch.select("trade_date").distinct()
         # The semi join on the partition column lets dynamic partition pruning
-        # skip the target's other dates.
-        touched = target.join(F.broadcast(dates), "trade_date", "left_semi")
-        merged = _merge_prices(touched, batch)
-        # The plan reads the partitions it replaces, so it is written to a
-        # staging folder first and the swap reads only the staged copy.
-        ordered = _by_date(merged.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
-        source = _staged(ordered, "trade_date").select(*FACT_COLUMNS)
-    else:
-        # Nothing of the target is read: write straight to the table. Spark
-        # writes under a hidden staging folder and renames each date into
-        # place at job commit, so readers never see half a date.
-        source = _by_date(batch.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
-    source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(
-        location
-    )
+        # skip the fact's other dates.
+        touched = read_table(spark, root, PRICES).join(F.broadcast(dates), "trade_date", "left_semi")
+        rows = _merge_prices(touched, batch)
+    ordered = _by_date(rows.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
+    write_table(ordered, root, PRICES)
 
 
 def _by_date(rows: DataFrame) -> DataFrame:
@@ -122,14 +89,15 @@ def _progress_location(root: str, load_id: str) -> str:
     return f"{table_location(root, '_progress')}/{load_id}"
 
 
-def committed_dates(spark: SparkSession, root: str, load_id: str) -> set[dt.date]:
-    """Trade dates the load ``load_id`` has already committed."""
+def committed_dates(spark: SparkSession, root: str, load_id: str) -> dict[dt.date, tuple[int, int]]:
+    """Trade dates the load ``load_id`` has committed, each with the number of
+    rows and the checksum of what it committed last."""
     path = _progress_location(root, load_id)
     try:
-        rows = spark.read.parquet(path).select("trade_date").distinct().collect()
+        rows = spark.read.parquet(path).groupBy("trade_date").agg(F.max_by(F.struct("rows", "checksum"), "step")).collect()
     except AnalysisException:  # nothing committed yet
-        return set()
-    return {r[0] for r in rows}
+        return {}
+    return {day: tuple(committed) for day, committed in rows}
 
 
 def upsert_prices(
@@ -143,9 +111,9 @@ def upsert_prices(
     """Upsert a price-fact batch, committing trade dates in groups.
 
     With a ``load_id`` every committed group of dates is recorded under
-    ``_progress``; rerunning the same load skips those dates, so a load that
-    stopped anywhere -- even mid-write, which leaves only staging files --
-    completes without duplicates or gaps. With progress tracking the batch is
+    ``_progress``. Rerunning the load skips the dates whose rows are still the
+    same, so a load that stopped anywhere completes without duplicates or gaps,
+    and rows that arrived since are loaded. With progress tracking the batch is
     checkpointed once so listing its dates and writing the groups do not
     recompute it; a plain upsert writes it in one pass.
     """
@@ -157,22 +125,51 @@ def upsert_prices(
         _write_price_dates(spark, root, batch)
         return
     batch = batch.checkpoint()
-    # Trade dates are a calendar-bounded list, not data.
-    all_dates = sorted(r[0] for r in batch.select("trade_date").distinct().collect())
-    done = committed_dates(spark, root, load_id) if load_id else set()
-    todo = [d for d in all_dates if d not in done]
-    step = dates_per_commit or max(1, len(todo))
-    for i in range(0, len(todo), step):
-        group = todo[i : i + step]
-        _write_price_dates(spark, root, batch.filter(F.col("trade_date").isin(group)))
+    # Trade dates are a calendar-bounded list, not data. The load time differs
+    # between reruns and is left out of the checksum.
+    content = F.xxhash64(*[c for c in FACT_COLUMNS if c != "inserted_at"])
+    found = {
+        day: (rows, checksum)
+        for day, rows, checksum in batch.groupBy("trade_date").agg(F.count(F.lit(1)), F.bit_xor(content)).collect()
+    }
+    done = committed_dates(spark, root, load_id) if load_id else {}
+    todo = sorted(day for day in found if day is not None and found[day] != done.get(day))
+    if None in found:
+        todo.append(None)
+    size = dates_per_commit or max(1, len(todo))
+    for i in range(0, len(todo), size):
+        group = todo[i : i + size]
+        wanted = F.col("trade_date").isin([day for day in group if day is not None])
+        if None in group:
+            wanted = F.coalesce(wanted, F.lit(True))
+        _write_price_dates(spark, root, batch.filter(wanted))
         if load_id:
-            spark.createDataFrame([(load_id, d) for d in group], "load_id string, trade_date date").write.mode(
-                "append"
-            ).parquet(_progress_location(root, load_id))
+            step = time.time_ns()
+            spark.createDataFrame(
+                [(step, day, *found[day]) for day in group], "step long, trade_date date, rows long, checksum long"
+            ).write.mode("append").parquet(_progress_location(root, load_id))
         if on_commit:
             on_commit(group)
 
 
+def _keep_rejected_bars(spark: SparkSession, root: str, rejected: DataFrame) -> None:
+    """Add a load's rejects to those of earlier loads; a landed row that is
+    rejected again by a repeated load is stored once."""
+    if table_exists(spark, root, "rejected_bars"):
+        stored = read_table(spark, root, "rejected_bars").select(*[F.col(c).alias(f"stored_{c}") for c in ("ticker", "_seq")])
+        same = [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in ("ticker", "_seq")]
+        rejected = rejected.join(stored, same[0] & same[1], "left_anti")
+    write_table(rejected.withColumn("load", F.lit(uuid.uuid4().hex)), root, "rejected_bars")
+
+
+def rejected_bars_job(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Store the landed bars that a load cannot use in a new warehouse and return them."""
+    root = _warehouse(spark)
+    bars, dim = landing.read_intraday_bars(spark, landing_root), landing.read_dim_company(spark, landing_root)
+    _keep_rejected_bars(spark, root, Q.rejected_bars(bars, dim))
+    return read_table(spark, root, "rejected_bars")
+
+
 def load_prices(
     spark: SparkSession,
     bars: DataFrame,
@@ -189,7 +186,7 @@ def load_prices(
     """
     prepare(spark)
     landing.validate_landed(bars, schemas.INTRADAY_BARS, "intraday_bars")
-    Q.rejected_bars(bars, dim).write.mode("overwrite").parquet(table_location(root, "rejected_bars"))
+    _keep_rejected_bars(spark, root, Q.rejected_bars(bars, dim))
     upsert_prices(spark, root, price_fact(bars, dim, now), load_id, dates_per_commit, on_commit)
     return read_table(spark, root, PRICES)
 
@@ -244,7 +241,7 @@ def current_dim(spark: SparkSession, root: str, seed: DataFrame | None = None) -
     if not table_exists(spark, root, DIM):
         if seed is None:
             raise ValueError(f"no {DIM} under {root} and no seed given")
-        replace_table(seed.select(*schemas.field_names(schemas.DIM_COMPANY)), root, DIM, reads_target=False)
+        write_table(seed.select(*schemas.field_names(schemas.DIM_COMPANY)), root, DIM)
     return read_table(spark, root, DIM)
 
 
@@ -253,57 +250,61 @@ def load_companies(spark: SparkSession, profiles: DataFrame, root: str, now: dt.
     prepare(spark)
     landing.validate_landed(profiles, schemas.COMPANY_PROFILES, "company_profiles")
     dim = current_dim(spark, root, seed)
-    replace_table(C.upsert_companies(dim, profiles, now), root, DIM)
+    write_table(C.upsert_companies(dim, profiles, now), root, DIM)
     return read_table(spark, root, DIM)
 
 
 # ------------------------------------------------------------ cash flows
 
 
-def _merge_cash(target: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFrame:
-    """Upsert on (stock_sk, fiscal_date): the batch's line items overwrite
-    (NULL included), items the batch lacks keep their value, new items become
-    columns, inserts are stamped ``now`` and updates keep their stamp."""
+def _merge_cash(target: DataFrame, cells: DataFrame, now: dt.datetime) -> DataFrame:
+    """Upsert cells into the wide fact on (stock_sk, fiscal_date).
+
+    Only cells that the batch holds overwrite, NULL amounts included; all
+    others keep their value. New items become columns, inserts are stamped
+    ``now`` and updates keep their stamp."""
     keys = ["stock_sk", "fiscal_date"]
     fixed = {"cash_flow_sk", "stock_sk", "fiscal_date", "stock_symbol", "inserted_at"}
-    t_items = [c for c in target.columns if c not in fixed]
-    b_items = [c for c in batch.columns if c not in fixed]
-    t = target.withColumn("__t", F.lit(True))
-    b = batch.withColumn("__b", F.lit(True))
-    j = t.alias("t").join(b.alias("b"), keys, "full_outer")
-    in_b = F.col("b.__b").isNotNull()
-    in_t = F.col("t.__t").isNotNull()
+    stored = [c for c in target.columns if c not in fixed]
+    # Line items are a short vendor list, so a quarter's cells are a small map.
+    batch = cells.groupBy(*keys, "stock_symbol").agg(
+        F.map_from_entries(F.collect_list(F.struct("line_item", "amount"))).alias("held")
+    )
+    joined = target.withColumn("stored", F.lit(True)).alias("t").join(batch.alias("b"), keys, "full_outer")
 
     def item(c: str):
-        if c in b_items and c in t_items:
-            return F.when(in_b, F.col(f"b.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c)
-        if c in b_items:
-            return F.col(f"b.`{c}`").alias(c)
-        return F.col(f"t.`{c}`").alias(c)
+        before = F.col(f"t.`{c}`") if c in stored else F.lit(None)
+        return F.when(F.map_contains_key("held", c), F.col("held")[c]).otherwise(before).alias(c)
 
-    items = sorted(set(t_items) | set(b_items))
-    return j.select(
-        F.coalesce(F.col("t.cash_flow_sk"), F.col("b.cash_flow_sk")).alias("cash_flow_sk"),
+    return joined.select(
+        F.coalesce("cash_flow_sk", CF.cash_flow_key()).alias("cash_flow_sk"),
         *keys,
-        F.coalesce(F.col("t.stock_symbol"), F.col("b.stock_symbol")).alias("stock_symbol"),
-        *[item(c) for c in items],
-        F.when(in_t, F.col("t.inserted_at")).otherwise(F.col("b.inserted_at")).alias("inserted_at"),
+        F.coalesce("t.stock_symbol", "b.stock_symbol").alias("stock_symbol"),
+        *[item(c) for c in sorted({*stored, *CF.line_items(cells)})],
+        F.when(F.col("stored"), F.col("inserted_at")).otherwise(ntz_literal(now)).alias("inserted_at"),
     )
 
 
+def _keep_rejected_statements(spark: SparkSession, root: str, rejected: DataFrame) -> None:
+    """Add a load's unmatched symbols to those of earlier loads, the latest of each."""
+    if table_exists(spark, root, "rejected_statements"):
+        stored = read_table(spark, root, "rejected_statements")
+        rejected = rejected.unionByName(stored.join(rejected.select("stock_symbol"), "stock_symbol", "left_anti"))
+    write_table(rejected, root, "rejected_statements")
+
+
 def load_cash_flows(spark: SparkSession, statements: DataFrame, dim: DataFrame, root: str, now: dt.datetime) -> DataFrame:
     """Pivot landed statements to the wide fact and upsert them; symbols that
     match no company go to ``rejected_statements``."""
     prepare(spark)
     landing.validate_landed(statements, schemas.CASH_FLOW_STATEMENTS, "cash_flow_statements")
-    CF.rejected_statements(statements, dim).write.mode("overwrite").parquet(
-        table_location(root, "rejected_statements")
-    )
+    _keep_rejected_statements(spark, root, CF.rejected_statements(statements, dim))
     cells = CF.cash_flow_cells(statements, dim)
-    batch = CF.cash_flow_fact(cells, now)
-    exists = table_exists(spark, root, CASH)
-    merged = _merge_cash(read_table(spark, root, CASH), batch, now) if exists else batch
-    replace_table(merged, root, CASH, reads_target=exists)
+    if table_exists(spark, root, CASH):
+        fact = _merge_cash(read_table(spark, root, CASH), cells, now)
+    else:
+        fact = CF.cash_flow_fact(cells, now)
+    write_table(fact, root, CASH)
     return read_table(spark, root, CASH)
 
 
@@ -365,31 +366,10 @@ def load_warehouse(
 # -------------------------------------------------------------- snapshot
 
 
-def _snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    if not table_exists(spark, root, SNAPSHOT):
-        return []
-    df = spark.read.parquet(table_location(root, SNAPSHOT))
-    return sorted(r[0] for r in df.select("snapshot_version").distinct().collect())
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete snapshot version's rows."""
-    versions = _snapshot_versions(spark, root)
-    if not versions:
-        raise ValueError(f"no {SNAPSHOT} under {root}")
-    df = spark.read.parquet(table_location(root, SNAPSHOT))
-    return df.filter(F.col("snapshot_version") == versions[-1]).select(*schemas.field_names(schemas.HOURLY_STATS))
-
-
-def _write_snapshot(spark: SparkSession, root: str, version: int) -> None:
-    fact = read_table(spark, root, PRICES)
-    dim = read_table(spark, root, DIM)
-    stats = hourly_stats(fact, dim).withColumn("snapshot_version", F.lit(version))
-    # A new version is a new partition: the previous one stays readable until
-    # the commit moves the complete new folder into place.
-    stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "snapshot_version"
-    ).parquet(table_location(root, SNAPSHOT))
+def _write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    stats = hourly_stats(read_table(spark, root, PRICES), read_table(spark, root, DIM))
+    write_table(stats, root, SNAPSHOT)
+    return read_table(spark, root, SNAPSHOT)
 
 
 def build_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -398,18 +378,15 @@ def build_stats(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     if table_exists(spark, root, SNAPSHOT):
         raise FileExistsError(f"{SNAPSHOT} already exists under {root}")
-    _write_snapshot(spark, root, 1)
-    return read_snapshot(spark, root)
+    return _write_snapshot(spark, root)
 
 
 def refresh_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the snapshot in full from the current fact as a new version."""
+    """Replace the snapshot by one computed in full from the current fact."""
     prepare(spark)
-    versions = _snapshot_versions(spark, root)
-    if not versions:
+    if not table_exists(spark, root, SNAPSHOT):
         raise ValueError(f"no {SNAPSHOT} under {root} to refresh")
-    _write_snapshot(spark, root, versions[-1] + 1)
-    return read_snapshot(spark, root)
+    return _write_snapshot(spark, root)
 
 
 # ------------------------------------------------- jobs over a landing root
@@ -429,7 +406,6 @@ def load_prices_job(spark: SparkSession, landing_root: str) -> DataFrame:
         landing.read_dim_company(spark, landing_root),
         root,
         DEFAULT_NOW,
-        load_id=f"prices-{uuid.uuid4().hex[:8]}",
     )
 
 
@@ -494,5 +470,5 @@ def company_history_job(spark: SparkSession, landing_root: str) -> DataFrame:
     """Write the profile version history next to the dimension and return it."""
     root = _warehouse(spark)
     history = C.company_history(landing.read_company_profiles(spark, landing_root))
-    replace_table(history, root, "company_history", reads_target=False)
+    write_table(history, root, "company_history")
     return read_table(spark, root, "company_history")

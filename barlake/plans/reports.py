@@ -282,11 +282,6 @@ def profile_completeness_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.profile_completeness(landing.read_company_profiles(spark, root))
 
 
-def rejected_bars_report(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return Q.rejected_bars(landing.read_intraday_bars(spark, root), landing.read_dim_company(spark, root))
-
-
 def rejected_statements_report(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return CF.rejected_statements(

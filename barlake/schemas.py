@@ -102,6 +102,15 @@ HOURLY_STATS = T.StructType(
     ]
 )
 
+REJECTED_BARS = T.StructType(
+    [
+        T.StructField("bar_time", T.TimestampNTZType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("_seq", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 
 def panel_schema(tickers: list[str]) -> T.StructType:
     """Schema of a wide panel: bar_time, ``<metric>_<ticker>`` per pair, _seq."""

@@ -1,16 +1,36 @@
-"""Warehouse tables on Parquet under one root folder."""
+"""Warehouse tables on Parquet under one root folder.
+
+A write never touches stored files: it adds a folder ``version=<n>`` to the
+table, which counts once Spark has finished it with ``_SUCCESS``. A write that
+dies leaves the table as it was, a reader keeps the version it started with,
+and a plan may read the table that it writes.
+
+Most tables are their newest version. The tables in ``PARTITIONED`` are, for
+each value of their partition column, the newest version that holds it, so a
+write replaces exactly the partitions it brings. Superseded folders stay until
+whoever keeps the warehouse removes them.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 
+#: Tables whose columns are fixed. The others take theirs from the files.
 TABLES = {
     "dim_company": schemas.DIM_COMPANY,
     "fact_price_intraday": schemas.FACT_PRICE_INTRADAY,
     "mv_price_intraday_stats": schemas.HOURLY_STATS,
+    "hourly_stats_live": schemas.HOURLY_STATS,
+    "rejected_bars": schemas.REJECTED_BARS,
+}
+
+#: Partition column of each table that is replaced partition by partition.
+PARTITIONED = {
+    "fact_price_intraday": "trade_date",
+    "hourly_stats_live": "stats_date",
+    "rejected_bars": "load",
 }
 
 
@@ -18,18 +38,56 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths on the warehouse's file system that match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().toString() for found in files.globStatus(path) or [])
+
+
+def _number(folder: str) -> int:
+    return int(folder.rsplit("=", 1)[1])
+
+
+def _complete_versions(spark: SparkSession, location: str) -> list[str]:
+    """Folders of the finished versions, oldest first."""
+    marks = _matching(spark, f"{location}/version=*/_SUCCESS")
+    return sorted((m.rsplit("/", 1)[0] for m in marks), key=_number)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the table's folder holds readable Parquet data."""
-    try:
-        spark.read.parquet(table_location(root, name))
-    except AnalysisException:
-        return False
-    return True
+    """True when the table has a finished version."""
+    return bool(_complete_versions(spark, table_location(root, name)))
+
+
+def write_table(df: DataFrame, root: str, name: str) -> None:
+    """Store ``df`` as the table's next version."""
+    spark, location = df.sparkSession, table_location(root, name)
+    started = [_number(v) for v in _matching(spark, f"{location}/version=*")]
+    writer = df.write.mode("errorifexists")
+    if name in PARTITIONED:
+        writer = writer.partitionBy(PARTITIONED[name])
+    writer.parquet(f"{location}/version={max(started, default=0) + 1}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a warehouse table; fixed-schema tables are read with their schema."""
+    """Scan a warehouse table as of now."""
     location = table_location(root, name)
-    if name in TABLES:
-        return spark.read.schema(TABLES[name]).parquet(location)
-    return spark.read.parquet(location)
+    versions = _complete_versions(spark, location)
+    if not versions:
+        raise ValueError(f"no {name} under {root}")
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    if name not in PARTITIONED:
+        return reader.parquet(versions[-1])
+    newest = {}
+    partitions = _matching(spark, f"{location}/version=*/{PARTITIONED[name]}=*")
+    by_version = {v: [] for v in versions}
+    for folder in partitions:
+        version, partition = folder.rsplit("/", 1)
+        if version in by_version:
+            by_version[version].append((partition, folder))
+    for version in versions:
+        newest.update(by_version[version])
+    if not newest:
+        return spark.createDataFrame([], TABLES[name])
+    return reader.option("basePath", location).parquet(*newest.values()).select(*schemas.field_names(TABLES[name]))

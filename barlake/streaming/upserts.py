@@ -14,15 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake import schemas
 from barlake.operators import companies as C
-from barlake.operators.prices import clean_bars, latest_per_key, price_fact, resolve_bars
+from barlake.operators.prices import clean_bars, fits_fact, latest_per_key, price_fact, resolve_bars
 from barlake.operators.stats import hourly_stats
 from barlake.plans import loads as L
 from barlake.plans.common import DEFAULT_NOW, prepare
 from barlake.schemas import BAR_METRICS, COMPANY_ATTRIBUTES
-from barlake.sources.warehouse import read_table, table_exists, table_location
+from barlake.sources.warehouse import read_table, table_exists, write_table
 
 
 def batch_time(batch_id: int, start: dt.datetime = DEFAULT_NOW) -> dt.datetime:
@@ -39,13 +40,13 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     return q
 
 
-def bar_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed long bars under ``source`` as a stream, a few files per batch."""
-    return (
-        spark.readStream.schema(schemas.INTRADAY_BARS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def landed_stream(spark: SparkSession, schema: StructType, source: str, files_per_batch: int | None) -> DataFrame:
+    """Landed files under ``source`` as a stream: so many files per batch, or all
+    that have landed."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def stream_price_upsert(
@@ -55,7 +56,7 @@ def stream_price_upsert(
     root: str,
     checkpoint: str,
     now: Callable[[int], dt.datetime] = batch_time,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Upsert every micro-batch of landed bars into the price fact."""
     prepare(spark)
@@ -63,7 +64,7 @@ def stream_price_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         L.upsert_prices(spark, root, price_fact(batch, dim, now(batch_id)))
 
-    _run(bar_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    _run(landed_stream(spark, schemas.INTRADAY_BARS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
     return read_table(spark, root, L.PRICES)
 
 
@@ -74,7 +75,7 @@ def stream_company_upsert(
     root: str,
     checkpoint: str,
     now: Callable[[int], dt.datetime] = batch_time,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Upsert every micro-batch of landed profiles into the dimension.
 
@@ -83,33 +84,27 @@ def stream_company_upsert(
     """
     prepare(spark)
     L.current_dim(spark, root, seed)
-    seq_location = table_location(root, "company_seq")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = C.latest_profiles(batch)
-        if table_exists(spark, root, "company_seq"):
-            seen = spark.read.parquet(seq_location)
+        seen = read_table(spark, root, "company_seq") if table_exists(spark, root, "company_seq") else None
+        if seen is not None:
             latest = latest.join(seen, "stock_symbol", "left").filter(
                 F.col("seen_seq").isNull() | (F.col("_seq") > F.col("seen_seq"))
             ).drop("seen_seq")
-        latest = L._staged(latest)
-        winners = latest.withColumnRenamed("stock_symbol", "symbol")
-        profiles = winners.select(
-            F.col("symbol").alias("stock_symbol"),
+        latest = latest.checkpoint()
+        profiles = latest.select(
+            "stock_symbol",
             *[F.col(a).alias(f) for a, f in zip(COMPANY_ATTRIBUTES, schemas.PROFILE_FIELDS)],
             "_seq",
         )
-        dim = read_table(spark, root, L.DIM)
-        L.replace_table(C.upsert_companies(dim, profiles, now(batch_id)), root, L.DIM)
+        write_table(C.upsert_companies(read_table(spark, root, L.DIM), profiles, now(batch_id)), root, L.DIM)
         new_seen = latest.select("stock_symbol", F.col("_seq").alias("seen_seq"))
-        if table_exists(spark, root, "company_seq"):
-            old = spark.read.parquet(seq_location)
-            new_seen = old.unionByName(new_seen).groupBy("stock_symbol").agg(F.max("seen_seq").alias("seen_seq"))
-        L.replace_table(new_seen, root, "company_seq")
+        if seen is not None:
+            new_seen = seen.unionByName(new_seen).groupBy("stock_symbol").agg(F.max("seen_seq").alias("seen_seq"))
+        write_table(new_seen, root, "company_seq")
 
-    stream = (
-        spark.readStream.schema(schemas.COMPANY_PROFILES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    )
+    stream = landed_stream(spark, schemas.COMPANY_PROFILES, source, files_per_batch)
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
     return read_table(spark, root, L.DIM)
 
@@ -120,45 +115,29 @@ def stream_latest_bar(
     dim: DataFrame,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Keep the latest bar (greatest price_time, latest _seq) of every stock.
 
     Each micro-batch is reduced to one candidate per stock with partial
-    aggregation, then merged with the previous state; state versions are
-    written per batch id, so a replayed batch rewrites its own version.
+    aggregation, then merged with the stored bars. The greatest wins, so a
+    replayed batch changes nothing.
     """
     prepare(spark)
-    location = table_location(root, "latest_bar")
-
-    def state_versions() -> list[int]:
-        if not table_exists(spark, root, "latest_bar"):
-            return []
-        df = spark.read.parquet(location)
-        return sorted(r[0] for r in df.select("batch_id").distinct().collect())
+    order = F.struct("price_time", "_seq")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cleaned = resolve_bars(clean_bars(batch), dim)
-        per_key = latest_per_key(cleaned, ["stock_sk", "price_time"], list(BAR_METRICS))
-        candidate = per_key.groupBy("stock_sk").agg(
-            F.max_by(F.struct("price_time", "_seq", "open_price", "close_price", "volume"), F.struct("price_time", "_seq")).alias("c")
-        ).select("stock_sk", "c")
-        prior = [v for v in state_versions() if v < batch_id]
-        if prior:
-            old = spark.read.parquet(location).filter(F.col("batch_id") == prior[-1]).select(
-                "stock_sk", F.struct("price_time", "_seq", "open_price", "close_price", "volume").alias("c")
-            )
-            candidate = old.unionByName(candidate).groupBy("stock_sk").agg(
-                F.max_by("c", F.struct("c.price_time", "c._seq")).alias("c")
-            )
-        state = candidate.select("stock_sk", "c.*").withColumn("batch_id", F.lit(batch_id))
-        L._staged(state).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(location)
-
-    _run(bar_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
-    last = state_versions()[-1]
-    state = spark.read.parquet(location).filter(F.col("batch_id") == last)
+        usable = clean_bars(batch).filter(fits_fact())
+        bars = latest_per_key(resolve_bars(usable, dim), ["stock_sk", "price_time"], list(BAR_METRICS)).select(
+            "stock_sk", "price_time", "_seq", "open_price", "close_price", "volume"
+        )
+        if table_exists(spark, root, "latest_bar"):
+            bars = bars.unionByName(read_table(spark, root, "latest_bar"))
+        latest = bars.groupBy("stock_sk").agg(F.max_by(F.struct(*bars.columns[1:]), order).alias("bar"))
+        write_table(latest.select("stock_sk", "bar.*"), root, "latest_bar")
+
+    _run(landed_stream(spark, schemas.INTRADAY_BARS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    state = read_table(spark, root, "latest_bar")
     return state.select(
         "stock_sk",
         "price_time",
@@ -175,7 +154,7 @@ def stream_hourly_stats(
     root: str,
     checkpoint: str,
     now: Callable[[int], dt.datetime] = batch_time,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Maintain hourly statistics while bars stream in.
 
@@ -185,7 +164,6 @@ def stream_hourly_stats(
     stats table. Recomputing is idempotent, so a replay never double counts.
     """
     prepare(spark)
-    location = table_location(root, "hourly_stats_live")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = price_fact(batch, dim, now(batch_id)).checkpoint()
@@ -193,9 +171,7 @@ def stream_hourly_stats(
         dates = fresh.select("trade_date").distinct()
         fact = read_table(spark, root, L.PRICES).join(F.broadcast(dates), "trade_date", "left_semi")
         stats = hourly_stats(fact, dim).withColumn("stats_date", F.to_date(F.substring("price_hour", 1, 10)))
-        L._staged(stats).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "stats_date"
-        ).parquet(location)
+        write_table(stats, root, "hourly_stats_live")
 
-    _run(bar_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
-    return spark.read.parquet(location).select(*schemas.field_names(schemas.HOURLY_STATS))
+    _run(landed_stream(spark, schemas.INTRADAY_BARS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    return read_table(spark, root, "hourly_stats_live")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barlake.plans import duckdb_sql as SQL
-from barlake.plans import reports
+from barlake.plans import loads, reports
 from tests.conftest import assert_same_rows, duck, rows_of_pandas, rows_of_spark
 
 CASES = [
@@ -18,7 +18,7 @@ CASES = [
     (reports.duplicate_landings_report, SQL.DUPLICATE_LANDINGS_SQL, 1, 0),
     (reports.symbol_coverage_daily_report, SQL.SYMBOL_COVERAGE_DAILY_SQL, 1, 0),
     (reports.profile_completeness_report, SQL.PROFILE_COMPLETENESS_SQL, 1, 1e-12),
-    (reports.rejected_bars_report, SQL.REJECTED_BARS_SQL, 4, 0),
+    (loads.rejected_bars_job, SQL.REJECTED_BARS_SQL, 4, 0),
     (reports.rejected_statements_report, SQL.REJECTED_STATEMENTS_SQL, 1, 0),
     (reports.resolve_bar_tickers_report, SQL.RESOLVE_BAR_TICKERS_SQL, 2, 0),
     (reports.resolve_statement_symbols_report, SQL.RESOLVE_STATEMENT_SYMBOLS_SQL, 1, 0),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,23 +52,24 @@ def test_rerun_and_incremental_equal_one_load(spark, sf_dir):
     assert inc.groupBy(*FACT_KEYS).count().filter("count > 1").count() == 0
 
 
+def _files_by_date(fact):
+    files = defaultdict(set)
+    for path in fact.inputFiles():
+        files[path.split("/")[-2]].add(path)
+    return files
+
+
 def test_upsert_rewrites_only_batch_dates(spark, sf_dir):
     bars, dim = _inputs(spark, sf_dir)
     root = new_run_dir(spark, "w")
     L.load_prices(spark, bars, dim, root, NOW)
-    location = f"{root}/{L.PRICES}"
-    before = {}
-    for d in os.listdir(location):
-        if d.startswith("trade_date="):
-            before[d] = sorted(os.listdir(os.path.join(location, d)))
+    before = _files_by_date(L.read_table(spark, root, L.PRICES))
     one_day = bars.filter(F.to_date("bar_time") == F.lit("2026-02-10").cast("date"))
     L.load_prices(spark, one_day, dim, root, NOW + dt.timedelta(days=1))
+    after = _files_by_date(L.read_table(spark, root, L.PRICES))
+    assert len(before) > 1 and after.keys() == before.keys()
     for d, files in before.items():
-        now_files = sorted(os.listdir(os.path.join(location, d)))
-        if d == "trade_date=2026-02-10":
-            assert now_files != files
-        else:
-            assert now_files == files
+        assert (after[d] != files) == (d == "trade_date=2026-02-10")
     fact = L.read_table(spark, root, L.PRICES)
     stamped = fact.filter(F.col("inserted_at") > F.lit(NOW)).select("trade_date").distinct().collect()
     assert [r[0] for r in stamped] == [dt.date(2026, 2, 10)]
@@ -104,7 +106,7 @@ def test_build_fails_when_snapshot_exists_and_refresh_replaces(spark, sf_dir):
     with pytest.raises(FileExistsError):
         L.build_stats(spark, root)
     L.load_prices(spark, bars, dim, root, NOW)
-    assert L.read_snapshot(spark, root).count() == n_built
+    assert L.read_table(spark, root, L.SNAPSHOT).count() == n_built
     refreshed = L.refresh_stats(spark, root)
     expected = duck(sf_dir, SQL.HOURLY_STATS_SQL)
     cols = refreshed.columns
@@ -166,3 +168,90 @@ def test_files_of_a_date_follow_its_size(spark, tmp_path):
     )
     L._by_date(batch).write.partitionBy("trade_date").parquet(str(tmp_path / "fact"))
     assert len(list((tmp_path / "fact").glob("trade_date=*/*.parquet"))) == 4
+
+
+def _company(sk, symbol):
+    return (sk, symbol, *[None] * 10, NOW)
+
+
+def _bar(minute, ticker, seq, price=10.0):
+    return (dt.datetime(2026, 2, 2, 9, 30 + minute), ticker, *[price] * 4, 100.0, 0.0, 0.0, seq)
+
+
+def _small(spark, *bars):
+    dim = spark.createDataFrame([_company(1, "aaa"), _company(2, "bbb")], landing.schemas.DIM_COMPANY)
+    return spark.createDataFrame(bars, landing.schemas.INTRADAY_BARS), dim
+
+
+def test_a_write_that_dies_keeps_the_table(spark):
+    root = new_run_dir(spark, "w")
+    bars, dim = _small(spark, _bar(0, "AAA", 1))
+    L.current_dim(spark, root, dim)
+    L.load_prices(spark, bars, dim, root, NOW)
+    companies = L.read_table(spark, root, L.DIM)
+    with pytest.raises(Exception, match="lost"):
+        L.write_table(companies.withColumn("sector", F.raise_error(F.lit("lost")).cast("string")), root, L.DIM)
+    prices = L.read_table(spark, root, L.PRICES)
+    with pytest.raises(Exception, match="lost"):
+        L.write_table(prices.withColumn("volume", F.raise_error(F.lit("lost")).cast("long")), root, L.PRICES)
+    assert _as_set(L.read_table(spark, root, L.DIM), ["stock_sk", "stock_symbol"]) == {(1, "aaa"), (2, "bbb")}
+    assert L.read_table(spark, root, L.PRICES).count() == 1
+    more, _ = _small(spark, _bar(1, "BBB", 2))
+    assert L.load_prices(spark, more, dim, root, NOW).count() == 2
+
+
+def test_snapshot_of_an_empty_fact_is_empty_and_refresh_leaves_one_version(spark):
+    root = new_run_dir(spark, "w")
+    bars, dim = _small(spark, _bar(0, "AAA", 1))
+    L.current_dim(spark, root, dim)
+    L.load_prices(spark, bars.limit(0), dim, root, NOW)
+    assert L.build_stats(spark, root).count() == 0
+    L.load_prices(spark, bars, dim, root, NOW)
+    for _ in range(2):
+        L.refresh_stats(spark, root)
+    stored = L.read_table(spark, root, L.SNAPSHOT)
+    assert stored.columns == landing.schemas.field_names(landing.schemas.HOURLY_STATS) and stored.count() == 1
+
+
+def test_rejects_of_all_loads_are_kept_once(spark):
+    root = new_run_dir(spark, "w")
+    unknown, dim = _small(spark, _bar(0, "ZZZ", 1), _bar(0, "ZZZ", 1))
+    too_large, _ = _small(spark, _bar(0, "AAA", 2, 1e13), _bar(0, "AAA", 1))
+    for batch in (unknown, too_large, unknown):
+        fact = L.load_prices(spark, batch, dim, root, NOW)
+    rejects = sorted((r._seq, r.reason) for r in L.read_table(spark, root, "rejected_bars").collect())
+    assert rejects == [(1, "unknown_ticker"), (1, "unknown_ticker"), (2, "out_of_range")]
+    assert [r.open_price for r in fact.collect()] == [Decimal(10)]
+
+
+def test_repeated_load_takes_rows_that_arrived_since(spark):
+    root = new_run_dir(spark, "w")
+    bars, dim = _small(spark, _bar(0, "AAA", 1), _bar(1, "AAA", 2))
+    assert L.load_prices(spark, bars.filter("_seq = 1"), dim, root, NOW, load_id="x").count() == 1
+    assert L.load_prices(spark, bars, dim, root, NOW, load_id="x").count() == 2
+
+
+def test_cash_flow_batches_of_several_companies_equal_one_load(spark):
+    _, dim = _small(spark)
+    day = "2024-03-31"
+    rows = [("aaa", "X", {day: 1.0}, 1), ("aaa", "Y", {day: 2.0}, 2), ("bbb", "X", {day: 3.0}, 3),
+            ("aaa", "Y", {day: None}, 4), ("bbb", "Z", {day: 4.0}, 5)]
+    statements = spark.createDataFrame(rows, landing.schemas.CASH_FLOW_STATEMENTS)
+    root = new_run_dir(spark, "w")
+    L.load_cash_flows(spark, statements.filter("_seq < 3"), dim, root, NOW)
+    parts = L.load_cash_flows(spark, statements.filter("_seq >= 3"), dim, root, NOW)
+    whole = L.load_cash_flows(spark, statements, dim, new_run_dir(spark, "w"), NOW)
+    assert parts.columns == whole.columns and _as_set(parts, parts.columns) == _as_set(whole, whole.columns)
+
+
+def test_cash_flows_only_fail_on_ambiguous_symbols_in_use(spark):
+    dim = spark.createDataFrame(
+        [_company(1, "aaa"), _company(2, "bbb"), _company(3, "bbb")], landing.schemas.DIM_COMPANY
+    )
+    statements = spark.createDataFrame(
+        [("AAA", "X", {"2024-03-31": 1.0}, 1), ("BBB", "X", {"2024-03-31": 1.0}, 2)],
+        landing.schemas.CASH_FLOW_STATEMENTS,
+    )
+    assert L.load_cash_flows(spark, statements.filter("_seq = 1"), dim, new_run_dir(spark, "w"), NOW).count() == 1
+    with pytest.raises(ValueError, match="several companies"):
+        L.load_cash_flows(spark, statements, dim, new_run_dir(spark, "w"), NOW)
