@@ -71,3 +71,19 @@ def test_clusters_match_union_find(spark):
     nodes = {1, 2, 3, 4, 10, 11, 20}
     want = _union_find(nodes, [(a, b) for a, b, _, c in rows if c is not None and c >= 0.8])
     assert got == want
+
+
+def test_series_growing_at_a_constant_rate_gives_null(spark):
+    """Equal returns leave a remainder in rounded sums."""
+    rows = []
+    for day in range(8):
+        for i in range(6):
+            t = dt.datetime(2024, 1, 2 + day, 9, 30 + 5 * i)
+            rows.append((1, t, Decimal(10) * Decimal("1.1") ** i, t.date()))
+            rows.append((2, t, Decimal(10) * Decimal("1.2") ** i, t.date()))
+            rows.append((3, t, Decimal(10 + (i + day) % 4), t.date()))
+    fact = spark.createDataFrame(rows, "stock_sk long, price_time timestamp_ntz, close_price decimal(18,6), trade_date date")
+    pairs = R.return_correlation(fact).collect()
+    assert {(p.stock_sk_a, p.stock_sk_b, p.n, p.correlation) for p in pairs} == {
+        (1, 2, 40, None), (1, 3, 40, None), (2, 3, 40, None)
+    }
