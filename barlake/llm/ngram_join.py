@@ -183,15 +183,17 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
 
     # n-grams in the prefixes of two nodes or more, each with its smallest node.
     member = F.struct("node", "n", "at")
-    shared = rows.groupBy("ngram").agg(F.min(member).alias("lead"), F.max("node").alias("last")).filter("lead.node < last")
-    members = stored(rows.join(shared.drop("last"), "ngram").select("ngram", "lead", member.alias("member")), "ngram-members")
+    held = F.min(member).alias("lead"), F.max("node").alias("last"), F.count(F.lit(1)).alias("held")
+    shared = rows.groupBy("ngram").agg(*held).filter("lead.node < last").drop("last")
+    members = stored(rows.join(shared, "ngram").select("ngram", "lead", "held", member.alias("member")), "ngram-members")
 
     tried = pairs_of(members, "member", "lead", percent)
     links = verified(tried, nodes, docs, size, percent, "ngram-lead")
 
     # Those that this leaves apart meet a member of the n-gram's largest component,
-    # another one for each n-gram that they share with it.
-    apart = still_apart(members, links)
+    # another one for each n-gram that they share with it. The only pair of an
+    # n-gram with two members has been compared.
+    apart = still_apart(members.filter("held > 2"), links)
     picked = F.min_by("member", F.xxhash64("ngram", "member.node")).alias("other")
     sizes = apart.groupBy("ngram", "component").agg(F.count(F.lit(1)).alias("held"), picked)
     largest = sizes.groupBy("ngram").agg(F.max_by(F.struct("component", "other"), F.struct("held", "component")).alias("top"))
@@ -200,7 +202,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     tried, links = tried.union(more), links.union(verified(more, nodes, docs, size, percent, "ngram-largest"))
 
     # What is in different components even now is compared in full.
-    apart = still_apart(members, links)
+    apart = still_apart(apart, links)
     marked = apart.join(nodes.select("node", "marks"), apart["member.node"] == nodes["node"])
     x, y = (
         marked.select("ngram", F.col("member").alias(s), F.col("component").alias(f"{s}_in"), F.col("marks").alias(f"{s}_marks"))
