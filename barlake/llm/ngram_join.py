@@ -32,7 +32,7 @@ from barlake.llm.words import hash_words, mix, shingles, slices
 CELLS = 1 << 18
 #: Bits of a set's marks: each says whether an odd number of n-grams fell on it. Two
 #: sets differ in at least as many n-grams as their marks differ in bits.
-MARKS = 256
+MARKS = 512
 
 
 def _cell(ngrams: np.ndarray) -> np.ndarray:
@@ -107,7 +107,7 @@ def can_link(a: str, b: str, percent: int) -> Column:
 def may_agree(n_a: Column, marks_a: Column, n_b: Column, marks_b: Column, percent: int) -> Column:
     """Suffix filter: with d n-grams in only one of two sets, they share (n_a + n_b - d) / 2."""
     apart = sum(F.bit_count(marks_a[i].bitwiseXOR(marks_b[i])) for i in range(MARKS // 64))
-    return 100 * (n_a + n_b - apart) >= percent * (n_a + n_b + apart)
+    return (100 - percent) * (n_a + n_b) >= (100 + percent) * apart
 
 
 def similar_texts(a: Column, b: Column, size: int, percent: int) -> Column:
@@ -130,9 +130,8 @@ def similar_texts(a: Column, b: Column, size: int, percent: int) -> Column:
     return compare(a, b)
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, label: str) -> DataFrame:
+def verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame, size: int, percent: int, label: str) -> DataFrame:
     """Those of the different ``pairs`` (a, b) of node ids whose texts link, as ``src`` and ``dst``."""
-    marks = nodes.select("node", "n", "marks")
     near = (
         pairs.join(marks.toDF("a", "n_a", "marks_a"), "a").join(marks.toDF("b", "n_b", "marks_b"), "b")
         .filter(may_agree(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent))
@@ -180,6 +179,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     classes = stored(filled.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node")), "ngram-classes")
     nodes = filled.withColumnRenamed("doc_id", "node").join(classes, ["set_1", "set_2", "node"], "left_semi")
     rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "ngram"))
+    marks = stored(nodes.select("node", "n", "marks"), "ngram-marks")
 
     # n-grams in the prefixes of two nodes or more, each with its smallest node.
     member = F.struct("node", "n", "at")
@@ -188,7 +188,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     members = stored(rows.join(shared, "ngram").select("ngram", "lead", "held", member.alias("member")), "ngram-members")
 
     tried = pairs_of(members, "member", "lead", percent)
-    links = verified(tried, nodes, docs, size, percent, "ngram-lead")
+    links = verified(tried, marks, docs, size, percent, "ngram-lead")
 
     # Those that this leaves apart meet a member of the n-gram's largest component,
     # another one for each n-gram that they share with it. The only pair of an
@@ -199,18 +199,18 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     largest = sizes.groupBy("ngram").agg(F.max_by(F.struct("component", "other"), F.struct("held", "component")).alias("top"))
     outside = apart.join(largest, "ngram").filter("component != top.component").select("member", "top.other")
     more = pairs_of(outside, "member", "other", percent).join(tried, ["a", "b"], "left_anti")
-    tried, links = tried.union(more), links.union(verified(more, nodes, docs, size, percent, "ngram-largest"))
+    tried, links = tried.union(more), links.union(verified(more, marks, docs, size, percent, "ngram-largest"))
 
     # What is in different components even now is compared in full.
     apart = still_apart(apart, links)
-    marked = apart.join(nodes.select("node", "marks"), apart["member.node"] == nodes["node"])
+    marked = apart.join(marks.select("node", "marks"), F.col("member.node") == F.col("node"))
     x, y = (
         marked.select("ngram", F.col("member").alias(s), F.col("component").alias(f"{s}_in"), F.col("marks").alias(f"{s}_marks"))
         for s in "xy"
     )
     possible = may_agree(F.col("x.n"), F.col("x_marks"), F.col("y.n"), F.col("y_marks"), percent)
     rest = pairs_of(x.join(y, "ngram").filter("x.node > y.node and x_in != y_in").filter(possible), "x", "y", percent)
-    links = links.union(verified(rest.join(tried, ["a", "b"], "left_anti"), nodes, docs, size, percent, "ngram-rest"))
+    links = links.union(verified(rest.join(tried, ["a", "b"], "left_anti"), marks, docs, size, percent, "ngram-rest"))
 
     groups = classes.join(link_components(links), "node", "left").select(
         "set_1", "set_2", F.coalesce("component", "node").alias("component")
