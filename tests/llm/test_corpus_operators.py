@@ -168,6 +168,20 @@ def test_repeated_passages_are_found(spark):
     assert found[n + 1, n] == " ".join(passage).upper() and found[n + 3, n] == " ".join(edited)
 
 
+def test_passages_behind_an_older_edited_copy_are_found(spark):
+    own = lambda i, n: " ".join(f"d{i}x{j}" for j in range(n))
+    texts, repeats = [], set()
+    for k in range(12):
+        passage = [f"q{k}x{j}" for j in range(70)]
+        edited = [w if j % 16 else f"e{k}x{j}" for j, w in enumerate(passage)]
+        texts += [f"{own(3 * k, 40)} {' '.join(edited)}", f"{own(3 * k + 1, 60)} {' '.join(passage)}", f"{' '.join(passage)} {own(3 * k + 2, 50)}"]
+        repeats.add((3 * k + 2, 3 * k + 1))
+    phrase = "a phrase that stands in many otherwise different texts of this kind"
+    texts += [f"{own(100 + i, 30)} {phrase} {own(200 + i, 30)}" for i in range(40)]
+    rows = repeated_passages.find_repeated(odd_docs(spark, texts)).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in rows} == repeats
+
+
 def test_languages_and_mixtures(spark):
     english, french = "the cat and the dog were with them there", "les chats et une souris avec nous dans cette maison"
     train = spark.createDataFrame([(english * 5, "en"), (french * 5, "fr"), (None, "en"), ("x", None)], "text string, lang string")
