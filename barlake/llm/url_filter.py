@@ -1,7 +1,7 @@
 """URL filter: host rules first, then weighted terms found with Aho-Corasick.
 
-An address is blocked when its host or path holds one strict term, or several
-different soft terms. Terms count only where they stand as words of their own:
+An address is blocked when it holds one strict term, or several different soft
+terms, be it in the host, the path, the query string or the fragment. Terms count only where they stand as words of their own:
 ``sex`` matches ``/sex-shop`` but not ``essex``.
 """
 
@@ -101,8 +101,8 @@ def filter_urls(
     numbers of different ``strict_terms`` and ``soft_terms``.
 
     The longest fitting rule decides; without one, the terms do. A NULL address
-    or one without ``://`` has an empty host and path, fits no rule and is
-    allowed. Repeated rows are judged alike; columns of the same names are
+    or one without ``://`` has an empty host and path and fits no rule; the terms
+    are looked for in the whole address. Repeated rows are judged alike; columns of the same names are
     replaced."""
     kept = [pages[c] for c in adding(pages, "host", "path", "rule", "verdict", "strict_terms", "soft_terms").columns]
     whole = F.coalesce(pages[url], F.lit(""))
@@ -110,7 +110,7 @@ def filter_urls(
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     host = F.translate(F.regexp_extract(whole, pattern, 1), upper, lower)
     path = F.regexp_extract(whole, pattern, 2)
-    found = pages.select(*kept, host.alias("host"), path.alias("path"))
+    found = pages.select(*kept, host.alias("host"), path.alias("path"), whole.alias("__whole"))
     fits = [
         (r, ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path))
         for r in sorted(rules, key=lambda r: -len(r.name))
@@ -119,11 +119,11 @@ def filter_urls(
     for rule, fit in reversed(fits):
         name = F.when(fit, rule.name).otherwise(name)
         verdict = F.when(fit, rule.verdict).otherwise(verdict)
-    terms = count_terms(F.concat("host", "path"), strict, soft)
+    terms = count_terms(F.col("__whole"), strict, soft)
     judged = found.select("*", name.alias("rule"), verdict.alias("verdict"), terms.alias("__terms"))
     by_terms = F.when((F.col("__terms.strict") >= 1) | (F.col("__terms.soft") >= min_soft), "block").otherwise("allow")
     return judged.select(
-        *(c for c in found.columns),
+        *(c for c in found.columns if c != "__whole"),
         "rule",
         F.coalesce("verdict", by_terms).alias("verdict"),
         F.col("__terms.strict").alias("strict_terms"),
