@@ -40,6 +40,9 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
     r"^[0-9+/_-]+$",  # phone numbers, dates, rules of dashes
     r"^[A-Za-z+/_-]+$",  # words, paths and identifiers without digits
+    # Plain words and short numbers joined by / - _ +, as in dated paths and file names: no
+    # part mixes letters and digits (but v2), changes case within a word or has nine digits.
+    r"^(?!.*([a-z][A-Z]|[A-Z]{2}[a-z]|[A-Za-uw-z][0-9]|[A-Za-z]v[0-9]|[0-9][A-Za-z]|[0-9]{9}))",
     r"(?i)example|sample|dummy|placeholder|x{6}|1234567890",
 )
 
