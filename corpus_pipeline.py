@@ -22,8 +22,12 @@ from barlake.llm.tables import read_table, stored
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labels teach; a missing label is filled in.
-    Those without text or without a letter go."""
-    found = identify_languages(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    Those without text or without a letter go. Where no label teaches a language,
+    all others stay, as they are."""
+    model = learn_languages(docs)
+    if not model.names:
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
