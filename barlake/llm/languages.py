@@ -25,8 +25,6 @@ from barlake.llm.words import slices, text_bytes
 CELLS = 1 << 16
 #: Added to each cell's count.
 SMOOTHING = 0.5
-#: Most languages that a document is said to be written in.
-MAX_LANGUAGES = 3
 #: Steps of expectation maximisation for each set.
 STEPS = 8
 #: A further language must raise the log likelihood by this times log(words + 1).
@@ -107,14 +105,17 @@ def mixtures(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     even = np.full((len(some), len(model.names)), 1 / len(model.names), dtype=np.float32)
     full, _ = _mixture(like, owner, first, n, even, STEPS)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    best, chosen = np.full(len(some), -np.inf), full
-    for size in range(1, min(MAX_LANGUAGES, len(model.names)) + 1):
+    best, chosen, gained = np.full(len(some), -np.inf), full, 1
+    for size in range(1, len(model.names) + 1):
         start = np.where(rank < size, np.maximum(full, 1e-6), 0).astype(np.float32)
         start /= start.sum(axis=1, keepdims=True)
         share, fit = _mixture(like, owner, first, n, start, 0 if size == 1 else STEPS)
         fit = fit - PENALTY * (size - 1) * np.log(n + 1)
         chosen = np.where((fit > best)[:, None], share, chosen)
+        gained = size if (fit > best).any() else gained
         best = np.maximum(best, fit)
+        if size > gained + 1:  # two larger sets in a row suit no text better
+            break
     result[some] = chosen
     return result
 
