@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from barlake.llm.parts import PartEncoder
 from barlake.llm.tables import adding, read_table
-from barlake.llm.words import hash_runs, slices, text_bytes
+from barlake.llm.words import slices
 
-#: Different parts whose ids one Python worker remembers (about 40 bytes each).
-REMEMBERED = 3_000_000
 #: Bytes of text encoded at once, parts given to the library and ids decoded in
 #: one call: what the library returns takes about a kilobyte for each part.
 SLICE = 1 << 20
@@ -50,19 +49,12 @@ def tokenizer_of(path: str):
     return model
 
 
-class Encoder:
+class Encoder(PartEncoder):
     """Encodes columns of texts with the tokenizer in the file ``path``."""
 
     def __init__(self, path: str):
         self.model = tokenizer_of(path)
-        self.certain = self._certain_cuts()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys = np.empty(0, np.uint64)
-        self.first = np.empty(0, np.int64)
-        self.size = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.int32)
+        super().__init__(self._encode, self._certain_cuts())
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [
@@ -98,44 +90,6 @@ class Encoder:
         certain[[9, 10, 11, 12, 13, 32]] = False
         return certain
 
-    def _places(self, parts: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where the ids of the parts with these hashes are remembered, encoding new ones."""
-        at = np.searchsorted(self.keys, parts)
-        known = np.zeros(len(parts), dtype=bool)
-        known[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] == parts[at < len(self.keys)]
-        if not known.all():
-            new = np.flatnonzero(~known)
-            raw = data.tobytes()
-            found = self._encode([raw[starts[i] : ends[i]].decode() for i in new])
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            first = len(self.ids) + np.cumsum(size) - size
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(size.sum()))])
-            where = np.searchsorted(self.keys, parts[new])
-            self.keys, self.first, self.size = (
-                np.insert(old, where, add) for old, add in ((self.keys, parts[new]), (self.first, first), (self.size, size))
-            )
-            at = np.searchsorted(self.keys, parts)
-        return at
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; NULL encodes as the empty text."""
-        data, bounds = text_bytes(texts)
-        if not len(data):
-            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        if len(self.keys) > REMEMBERED:
-            self._forget()
-        begins = np.concatenate(([True], self.certain[data[:-1], data[1:]]))
-        begins[bounds[bounds < len(data)]] = True
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(data))
-        parts, example, which = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
-        at = self._places(parts, data, starts[example], ends[example])[which]
-        size = self.size[at]
-        total = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.first[at] - total[:-1], size)]
-        offsets = total[np.searchsorted(starts, bounds)]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
@@ -147,22 +101,40 @@ def _with_column(batch: pa.RecordBatch, first: int, name: str, column: pa.Array)
     return pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, name])
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def _decoded(model, lists: pa.ListArray) -> pa.Array:
+    """The text of each list of ids, some at a time."""
+    lists = lists.fill_null([]) if lists.null_count else lists
+    done = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+    texts, first = [], 0
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(done, done[first] + DECODED_IDS, side="right")) - 1)
+        part = lists.slice(first, min(last, len(lists)) - first)
+        texts += model.decode_batch(part.to_pylist(), skip_special_tokens=False)
+        first += len(part)
+    return pa.array(texts, pa.string())
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decode: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of each row's whole text as the ``tokenizers``
-    library gives them without added special tokens, truncation or padding.
+    library gives them without added special tokens, truncation or padding. With
+    ``decode``, add ``decoded`` as well, as ``decode_ids`` does, in the same pass.
 
-    NULL and empty texts have no ids. Every row is kept, repeated ones too; a
-    column of the same name is replaced. ``tokenizer`` is a path that every
-    executor can open."""
-    docs = adding(docs, "token_ids")
+    NULL and empty texts have no ids. Every row is kept, repeated ones too; columns
+    of the same names are replaced. ``tokenizer`` is a path that every executor can
+    open."""
+    added = [StructField("token_ids", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decode
+    docs = adding(docs, *(f.name for f in added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(tokenizer)
         for batch in batches:
             for first, texts in slices(batch.column(text), SLICE):
-                yield _with_column(batch, first, "token_ids", model.encode(texts))
+                ids = model.encode(texts)
+                columns = [ids, _decoded(model.model, ids)] if decode else [ids]
+                part = batch.slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *(f.name for f in added)])
 
-    return docs.mapInArrow(encode, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
+    return docs.mapInArrow(encode, StructType([*docs.schema, *added]))
 
 
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
@@ -173,14 +145,8 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataF
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = tokenizer_of(tokenizer)
         for batch in batches:
-            lists = batch.column(ids).fill_null([]) if batch.column(ids).null_count else batch.column(ids)
-            done = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
-            first = 0
-            while first < len(lists):
-                last = max(first + 1, int(np.searchsorted(done, done[first] + DECODED_IDS, side="right")) - 1)
-                part = lists.slice(first, min(last, len(lists)) - first)
-                yield _with_column(batch, first, "decoded", pa.array(model.decode_batch(part.to_pylist(), skip_special_tokens=False), pa.string()))
-                first += len(part)
+            texts = _decoded(model, batch.column(ids))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return docs.mapInArrow(decode, StructType([*docs.schema, StructField("decoded", StringType())]))
 
@@ -188,8 +154,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataF
 def document_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), path).drop("text")
-    return decode_ids(encoded, path).select(
+    return encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), path, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
