@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.encoding import decode_ids, encode_texts
+from barlake.llm.encoding import encode_texts
 from barlake.llm.languages import UNKNOWN, identify_languages, learn_languages
 from barlake.llm.mixing import mix_sources
 from barlake.llm.ngram_join import join_similar
@@ -51,7 +51,7 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with the ids of their texts and what those decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    return encode_texts(docs, tokenizer, decode=True)
 
 
 STAGES = [
