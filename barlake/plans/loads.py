@@ -37,12 +37,23 @@ from barlake.operators.stats import hourly_stats
 from barlake.plans.common import DEFAULT_NOW, prepare
 from barlake.session import new_run_dir
 from barlake.sources import landing
-from barlake.sources.warehouse import read_table, table_exists, table_location, write_table
+from barlake.sources.warehouse import (
+    changed_partitions,
+    newest_version,
+    note_versions,
+    noted_versions,
+    read_table,
+    table_exists,
+    table_location,
+    write_table,
+)
 
 DIM = "dim_company"
 PRICES = "fact_price_intraday"
 CASH = "fact_cashflow_quarterly"
 SNAPSHOT = "mv_price_intraday_stats"
+#: Names the versions of the fact and the dimension that the snapshot shows.
+SNAPSHOT_BASIS = "mv_price_intraday_stats_basis"
 ALL_TABLES = (DIM, CASH, PRICES)
 
 
@@ -75,6 +86,11 @@ def _write_price_dates(spark: SparkSession, root: str, batch: DataFrame) -> None
         # skip the fact's other dates.
         touched = read_table(spark, root, PRICES).join(F.broadcast(dates), "trade_date", "left_semi")
         rows = _merge_prices(touched, batch)
+    write_price_rows(rows, root)
+
+
+def write_price_rows(rows: DataFrame, root: str) -> None:
+    """Replace the price fact's trade dates that ``rows`` holds by these rows."""
     ordered = _by_date(rows.select(*FACT_COLUMNS)).sortWithinPartitions("trade_date", "stock_sk", "price_time")
     write_table(ordered, root, PRICES)
 
@@ -366,9 +382,20 @@ def load_warehouse(
 # -------------------------------------------------------------- snapshot
 
 
-def _write_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    stats = hourly_stats(read_table(spark, root, PRICES), read_table(spark, root, DIM))
+def _write_snapshot(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
+    """Compute the snapshot, or only the rows of the trade dates ``dates`` and take
+    the others as stored. The basis is noted last: a run that dies before that
+    makes the next refresh do the same dates again."""
+    basis = {name: newest_version(spark, root, name) for name in (PRICES, DIM)}
+    fact, dim = (read_table(spark, root, name, version) for name, version in basis.items())
+    if dates is None:
+        stats = hourly_stats(fact, dim)
+    else:
+        fresh = hourly_stats(fact.filter(F.col("trade_date").isin([dt.date.fromisoformat(d) for d in dates])), dim)
+        touched = F.coalesce(F.substring("price_hour", 1, 10).isin(dates), F.lit(False))
+        stats = read_table(spark, root, SNAPSHOT).filter(~touched).unionByName(fresh)
     write_table(stats, root, SNAPSHOT)
+    note_versions(spark, root, SNAPSHOT_BASIS, basis)
     return read_table(spark, root, SNAPSHOT)
 
 
@@ -389,6 +416,19 @@ def refresh_stats(spark: SparkSession, root: str) -> DataFrame:
     return _write_snapshot(spark, root)
 
 
+def refresh_changed_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the snapshot up to date by recomputing only the trade dates that price
+    loads have written since it was made; without such dates nothing is written.
+
+    Names come from the dimension, so a newer dimension means a full refresh."""
+    prepare(spark)
+    basis = noted_versions(spark, root, SNAPSHOT_BASIS)
+    if not table_exists(spark, root, SNAPSHOT) or basis.get(DIM) != newest_version(spark, root, DIM):
+        return refresh_stats(spark, root)
+    dates = changed_partitions(spark, root, PRICES, since=basis[PRICES])
+    return _write_snapshot(spark, root, dates) if dates else read_table(spark, root, SNAPSHOT)
+
+
 # ------------------------------------------------- jobs over a landing root
 
 

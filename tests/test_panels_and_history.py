@@ -16,6 +16,7 @@ from barlake.plans.common import DEFAULT_NOW
 from barlake.schemas import BAR_METRICS, COMPANY_ATTRIBUTES, PANEL_METRICS, PROFILE_FIELDS
 from barlake.session import new_run_dir
 from barlake.sources import landing
+from barlake.sources.warehouse import read_table
 from tests.conftest import assert_same_rows, duck, rows_of_pandas, rows_of_spark
 
 
@@ -62,7 +63,7 @@ def test_warehouse_load_counts_and_rerun(spark, sf_dir):
     first = {r.table_name: r.row_count for r in L.load_warehouse(spark, sf_dir, root).counts.collect()}
     assert set(first) == {L.DIM, L.CASH, L.PRICES}
     for name, n in first.items():
-        assert spark.read.parquet(f"{root}/{name}").count() == n
+        assert read_table(spark, root, name).count() == n
     again = {r.table_name: r.row_count for r in L.load_warehouse(spark, sf_dir, root).counts.collect()}
     assert again == first
     # Bars of companies that only the profiles introduce are kept: the fact
