@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import lower_or_null, missing, round_to_second, ticker_key
+from barlake.functions.columns import clean_double, lower_or_null, missing, round_to_second, ticker_key
 from barlake.operators.joins import small_side
 from barlake.operators.prices import fits_fact
 from barlake.operators.reshape import all_missing, melt_prices, panel_columns
@@ -225,6 +225,45 @@ def rejected_bars(bars: DataFrame, dim: DataFrame) -> DataFrame:
     return joined.select("bar_time", "ticker", "_seq", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def price_load_balance(bars: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of every landed bar, per trade date, next to the stored fact's rows.
+
+    Each row counts once: ``copies`` of a _seq beyond the first, ``unknown_ticker``,
+    ``empty``, ``superseded`` by a later arrival for the same ticker and second, or
+    ``written``. ``expected_rows`` is what the fact should hold: one row per written bar
+    and company of its ticker.
+
+    Bars of one ticker and second are summed first, so a hot ticker or date never
+    meets in one task."""
+    companies = dim.groupBy(ticker_key("stock_symbol").alias("key")).agg(F.count("*").alias("companies"))
+    once = bars.groupBy("_seq").agg(F.count("*").alias("landed"), *[F.first(c).alias(c) for c in ("ticker", "bar_time", *BAR_METRICS)])
+    known = once.withColumn("key", ticker_key("ticker")).join(small_side(companies), "key", "left")
+    unknown = F.col("companies").isNull()
+    empty = ~unknown & F.coalesce(*[clean_double(m) for m in BAR_METRICS]).isNull()
+    keys = known.groupBy("key", round_to_second("bar_time").alias("price_time")).agg(
+        F.sum("landed").alias("landed_rows"),
+        F.sum(F.col("landed") - 1).alias("copies"),
+        F.count_if(unknown).alias("unknown_ticker"),
+        F.count_if(empty).alias("empty"),
+        F.count_if(~unknown & ~empty).alias("usable"),
+        F.first("companies").alias("companies"),
+    )
+    written = F.least("usable", F.lit(1))
+    dates = keys.groupBy(F.to_date("price_time").alias("trade_date")).agg(
+        *[F.sum(c).alias(c) for c in ("landed_rows", "copies", "unknown_ticker", "empty")],
+        F.sum(F.col("usable") - written).alias("superseded"),
+        F.sum(written).cast("long").alias("written"),
+        F.coalesce(F.sum(written * F.col("companies")), F.lit(0)).alias("expected_rows"),
+    )
+    stored = fact.groupBy("trade_date").agg(F.count("*").alias("fact_rows"))
+    return dates.join(stored, "trade_date", "left").withColumn("fact_rows", F.coalesce("fact_rows", F.lit(0)))
+
+
+def unbalanced_dates(balance: DataFrame) -> DataFrame:
+    """Trade dates on which the stored fact lost or gained rows."""
+    return balance.filter("fact_rows <> expected_rows")
+
+
 def panel_long_reconciliation(panels: DataFrame, bars: DataFrame) -> DataFrame:
     """Disagreements between watchlist bars from wide panels and the long feed,
     per (ticker, whole second) after last-wins on each side."""

@@ -571,3 +571,41 @@ FROM r a JOIN r b ON a.price_time = b.price_time AND a.stock_sk < b.stock_sk
 WHERE a.r IS NOT NULL AND b.r IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 30
 """
+
+PRICE_LOAD_BALANCE_SQL = """
+WITH once AS (SELECT *, row_number() OVER (PARTITION BY _seq) AS copy,
+        date_trunc('second', bar_time + INTERVAL 500 MILLISECOND) AS price_time, upper(trim(ticker)) AS key FROM intraday_bars),
+companies AS (SELECT upper(trim(stock_symbol)) AS key, count(*) AS n FROM dim_company GROUP BY ALL),
+judged AS (SELECT once.*, n, CASE WHEN copy > 1 THEN 'copy' WHEN n IS NULL THEN 'unknown'
+        WHEN coalesce(isfinite(open_price), false) OR coalesce(isfinite(high_price), false) OR coalesce(isfinite(low_price), false)
+            OR coalesce(isfinite(close_price), false) OR coalesce(isfinite(volume), false) OR coalesce(isfinite(dividends), false)
+            OR coalesce(isfinite(stock_splits), false) THEN 'usable' ELSE 'empty' END AS state
+    FROM once LEFT JOIN companies USING (key)),
+ranked AS (SELECT *, state = 'usable' AND _seq < max(_seq) FILTER (state = 'usable') OVER (PARTITION BY key, price_time) AS late FROM judged)
+SELECT CAST(price_time AS DATE) AS trade_date, count(*) AS landed_rows, count(*) FILTER (state = 'copy') AS copies,
+    count(*) FILTER (state = 'unknown') AS unknown_ticker, count(*) FILTER (state = 'empty') AS empty,
+    count(*) FILTER (late) AS superseded, count(*) FILTER (state = 'usable' AND NOT late) AS written,
+    CAST(coalesce(sum(n) FILTER (state = 'usable' AND NOT late), 0) AS BIGINT) AS fact_rows
+FROM ranked GROUP BY trade_date
+"""
+
+_CASH_FIGURES = """
+figures AS (SELECT DISTINCT lower(stock_symbol) AS stock_symbol, replace(upper(line_item), ' ', '_') AS line_item,
+        CAST(p.key AS DATE) AS fiscal_date, TRY_CAST(p.value AS DECIMAL(24,2)) AS amount, _seq
+    FROM (SELECT *, unnest(map_entries(periods)) AS p FROM cash_flow_statements))
+"""
+
+CASH_FLOW_RESTATEMENTS_SQL = "WITH " + _CASH_FIGURES + """,
+steps AS (SELECT *, amount <> lag(amount) OVER (PARTITION BY stock_symbol, line_item, fiscal_date ORDER BY _seq) AS changed
+    FROM figures WHERE amount IS NOT NULL)
+SELECT stock_symbol, line_item, fiscal_date, arg_min(amount, _seq) AS first_amount, arg_max(amount, _seq) AS last_amount,
+    count(*) FILTER (changed) AS restatements
+FROM steps GROUP BY stock_symbol, line_item, fiscal_date HAVING restatements > 0
+"""
+
+#: The amounts of the cash-flow fact in long form, whenever they were written.
+CASH_FLOW_AMOUNTS_SQL = "WITH " + _CASH_FIGURES + """,
+latest AS (SELECT stock_symbol, line_item, fiscal_date, max(_seq) AS _seq FROM figures GROUP BY ALL)
+SELECT stock_sk, fiscal_date, line_item, amount FROM figures JOIN latest USING (stock_symbol, line_item, fiscal_date, _seq)
+JOIN dim_company USING (stock_symbol) WHERE amount IS NOT NULL
+"""

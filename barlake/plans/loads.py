@@ -301,12 +301,19 @@ def _merge_cash(target: DataFrame, cells: DataFrame, now: dt.datetime) -> DataFr
     )
 
 
-def _keep_rejected_statements(spark: SparkSession, root: str, rejected: DataFrame) -> None:
-    """Add a load's unmatched symbols to those of earlier loads, the latest of each."""
+def keep_rejected_statements(spark: SparkSession, root: str, statements: DataFrame, dim: DataFrame) -> None:
+    """Add a load's unmatched symbols to those of earlier loads, the latest of each, and
+    its cells that the fact cannot hold to ``rejected_cash_flow_cells``."""
+    rejected = CF.rejected_statements(statements, dim)
     if table_exists(spark, root, "rejected_statements"):
         stored = read_table(spark, root, "rejected_statements")
         rejected = rejected.unionByName(stored.join(rejected.select("stock_symbol"), "stock_symbol", "left_anti"))
     write_table(rejected, root, "rejected_statements")
+    cells = CF.rejected_cells(statements)
+    if not cells.isEmpty():
+        if table_exists(spark, root, "rejected_cash_flow_cells"):
+            cells = cells.unionByName(read_table(spark, root, "rejected_cash_flow_cells"))
+        write_table(cells.distinct(), root, "rejected_cash_flow_cells")
 
 
 def load_cash_flows(spark: SparkSession, statements: DataFrame, dim: DataFrame, root: str, now: dt.datetime) -> DataFrame:
@@ -314,14 +321,18 @@ def load_cash_flows(spark: SparkSession, statements: DataFrame, dim: DataFrame,
     match no company go to ``rejected_statements``."""
     prepare(spark)
     landing.validate_landed(statements, schemas.CASH_FLOW_STATEMENTS, "cash_flow_statements")
-    _keep_rejected_statements(spark, root, CF.rejected_statements(statements, dim))
-    cells = CF.cash_flow_cells(statements, dim)
+    keep_rejected_statements(spark, root, statements, dim)
+    upsert_cash_flows(spark, root, CF.cash_flow_cells(statements, dim), now)
+    return read_table(spark, root, CASH)
+
+
+def upsert_cash_flows(spark: SparkSession, root: str, cells: DataFrame, now: dt.datetime) -> None:
+    """Upsert cells into the wide fact, a new column for each new line item."""
     if table_exists(spark, root, CASH):
         fact = _merge_cash(read_table(spark, root, CASH), cells, now)
     else:
         fact = CF.cash_flow_fact(cells, now)
     write_table(fact, root, CASH)
-    return read_table(spark, root, CASH)
 
 
 # ------------------------------------------------------------- warehouse
@@ -449,6 +460,13 @@ def load_prices_job(spark: SparkSession, landing_root: str) -> DataFrame:
     )
 
 
+def price_load_balance_job(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Load the landed bars into a new warehouse and account for each of them."""
+    fact = load_prices_job(spark, landing_root)
+    bars, dim = landing.read_intraday_bars(spark, landing_root), landing.read_dim_company(spark, landing_root)
+    return Q.price_load_balance(bars, dim, fact).drop("expected_rows")
+
+
 def load_panel_prices_job(spark: SparkSession, landing_root: str) -> DataFrame:
     root = _warehouse(spark)
     return load_panel_prices(

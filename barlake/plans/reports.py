@@ -384,3 +384,8 @@ def return_profile_clusters_report(spark: SparkSession, root: str) -> DataFrame:
 def split_detection_report(spark: SparkSession, root: str) -> DataFrame:
     fact, _ = _fact_and_dim(spark, root)
     return M.split_detection(fact)
+
+
+def cash_flow_restatements_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return CF.cash_flow_restatements(landing.read_cash_flow_statements(spark, root))

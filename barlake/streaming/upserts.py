@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
+from barlake.operators import cashflow as CF
 from barlake.operators import companies as C
 from barlake.operators.prices import clean_bars, fits_fact, latest_per_key, price_fact, resolve_bars
 from barlake.operators.stats import hourly_stats
@@ -109,6 +110,42 @@ def stream_company_upsert(
     return read_table(spark, root, L.DIM)
 
 
+def stream_cash_flow_upsert(
+    spark: SparkSession,
+    source: str,
+    dim: DataFrame,
+    root: str,
+    checkpoint: str,
+    now: Callable[[int], dt.datetime] = batch_time,
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Upsert every micro-batch of landed statements into the cash-flow fact; returns
+    its amounts in long form.
+
+    ``cash_flow_seq`` keeps the winning _seq of every cell, so a statement that arrives
+    after a later one changes nothing. It is written after the fact: a batch that dies
+    between the two is applied again with the same outcome."""
+    prepare(spark)
+    cell = ["stock_sk", "fiscal_date", "line_item"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        L.keep_rejected_statements(spark, root, batch, dim)
+        cells = CF.cash_flow_cells(batch, dim)
+        seen = read_table(spark, root, "cash_flow_seq") if table_exists(spark, root, "cash_flow_seq") else None
+        if seen is not None:
+            cells = cells.join(seen, cell, "left").filter("seen_seq IS NULL OR _seq > seen_seq").drop("seen_seq")
+        cells = cells.checkpoint()
+        L.upsert_cash_flows(spark, root, cells, now(batch_id))
+        newest = cells.select(*cell, F.col("_seq").alias("seen_seq"))
+        if seen is not None:
+            newest = seen.unionByName(newest).groupBy(*cell).agg(F.max("seen_seq").alias("seen_seq"))
+        write_table(newest, root, "cash_flow_seq")
+
+    _run(landed_stream(spark, schemas.CASH_FLOW_STATEMENTS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    amounts = CF.fact_cells(read_table(spark, root, L.CASH), "inserted_at").filter("amount IS NOT NULL")
+    return amounts.select(*cell, "amount", "inserted_at")
+
+
 def stream_latest_bar(
     spark: SparkSession,
     source: str,
