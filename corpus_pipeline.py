@@ -20,10 +20,16 @@ from barlake.llm.secrets import find_secrets, redact
 from barlake.llm.tables import read_table, stored
 
 
+#: Rows that Spark hands to Python at a time. Documents may be long, and an executor
+#: holds several such batches at once.
+BATCH_ROWS = 1000
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labels teach; a missing label is filled in.
     Those without text or without a letter go. Where no label teaches a language,
     all others stay, as they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     model = learn_languages(docs)
     if not model.names:
         return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
