@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.tables import stored
+from barlake.llm.tables import discard, stored
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,16 @@ def link_components(links: DataFrame) -> DataFrame:
     Each round a node takes the smallest label among its neighbours' and then the
     label of that label, so a chain of n nodes needs about log n rounds."""
     both = stored(links.select("src", "dst").union(links.select("dst", "src")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("src"), F.min("dst")).alias("label")), "labels")
+    known = labels = stored(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("src"), F.min("dst")).alias("label")), "labels")
     while True:
         near = both.join(labels.toDF("dst", "near"), "dst").groupBy(F.col("src").alias("node")).agg(F.min("near").alias("near"))
         least = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("next"))
         jumped = least.join(labels.toDF("next", "beyond"), "next").select(
             "node", F.least("next", "beyond").alias("next"), (F.least("next", "beyond") < F.col("label")).alias("moved")
         )
-        labels = stored(jumped, "labels")
-        if labels.filter("moved").isEmpty():
-            return labels.select("node", F.col("next").alias("component"))
-        labels = labels.select("node", F.col("next").alias("label"))
+        moved = stored(jumped, "labels")
+        discard(known)
+        if moved.filter("moved").isEmpty():
+            discard(both)
+            return moved.select("node", F.col("next").alias("component"))
+        known, labels = moved, moved.select("node", F.col("next").alias("label"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.components import link_components
-from barlake.llm.tables import read_table, stored, with_ids
+from barlake.llm.tables import discard, read_table, stored, with_ids
 from barlake.llm.words import hash_words, mix, shingles, slices
 
 #: Cells of the table of n-gram frequencies, which every executor gets whole.
@@ -130,19 +130,24 @@ def similar_texts(a: Column, b: Column, size: int, percent: int) -> Column:
     return compare(a, b)
 
 
-def verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame, size: int, percent: int, label: str) -> DataFrame:
-    """Those of the different ``pairs`` (a, b) of node ids whose texts link, as ``src`` and ``dst``."""
+def verified(
+    pairs: DataFrame, marks: DataFrame, docs: DataFrame, size: int, percent: int, label: str
+) -> tuple[DataFrame, DataFrame]:
+    """Those of the different ``pairs`` (a, b) of node ids whose marks may agree, and
+    those of them whose texts link, as ``src`` and ``dst``."""
     near = (
         pairs.join(marks.toDF("a", "n_a", "marks_a"), "a").join(marks.toDF("b", "n_b", "marks_b"), "b")
         .filter(may_agree(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent))
         .select("a", "b")
     )
-    kept = stored(near, f"{label}-pairs")
-    ends = kept.select(F.col("a").alias("doc_id")).union(kept.select("b")).distinct()
+    compared = stored(near, f"{label}-pairs")
+    ends = compared.select(F.col("a").alias("doc_id")).union(compared.select("b")).distinct()
     texts = stored(with_ids(docs.select("doc_id", "text"), ends), f"{label}-texts")
-    both = kept.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = both.filter(similar_texts(F.col("text_a"), F.col("text_b"), size, percent))
-    return stored(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{label}-links")
+    both = compared.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    alike = both.filter(similar_texts(F.col("text_a"), F.col("text_b"), size, percent))
+    links = stored(alike.select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{label}-links")
+    discard(texts)
+    return compared, links
 
 
 def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -178,39 +183,44 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     filled = sets.filter("n > 0 and doc_id is not null")
     classes = stored(filled.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node")), "ngram-classes")
     nodes = filled.withColumnRenamed("doc_id", "node").join(classes, ["set_1", "set_2", "node"], "left_semi")
-    rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "ngram"))
     marks = stored(nodes.select("node", "n", "marks"), "ngram-marks")
 
-    # n-grams in the prefixes of two nodes or more, each with its smallest node.
+    # n-grams in the prefixes of two nodes or more, each with its smallest node. Both sides
+    # of the join read the one shuffle of all prefixes.
+    rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "ngram")).repartition("ngram")
     member = F.struct("node", "n", "at")
     held = F.min(member).alias("lead"), F.max("node").alias("last"), F.count(F.lit(1)).alias("held")
     shared = rows.groupBy("ngram").agg(*held).filter("lead.node < last").drop("last")
     members = stored(rows.join(shared, "ngram").select("ngram", "lead", "held", member.alias("member")), "ngram-members")
 
-    tried = pairs_of(members, "member", "lead", percent)
-    links = verified(tried, marks, docs, size, percent, "ngram-lead")
+    tried, links = verified(pairs_of(members, "member", "lead", percent), marks, docs, size, percent, "ngram-lead")
 
     # Those that this leaves apart meet a member of the n-gram's largest component,
     # another one for each n-gram that they share with it. The only pair of an
     # n-gram with two members has been compared.
     apart = still_apart(members.filter("held > 2"), links)
+    discard(members)
     picked = F.min_by("member", F.xxhash64("ngram", "member.node")).alias("other")
     sizes = apart.groupBy("ngram", "component").agg(F.count(F.lit(1)).alias("held"), picked)
     largest = sizes.groupBy("ngram").agg(F.max_by(F.struct("component", "other"), F.struct("held", "component")).alias("top"))
     outside = apart.join(largest, "ngram").filter("component != top.component").select("member", "top.other")
     more = pairs_of(outside, "member", "other", percent).join(tried, ["a", "b"], "left_anti")
-    tried, links = tried.union(more), links.union(verified(more, marks, docs, size, percent, "ngram-largest"))
+    more_tried, more_links = verified(more, marks, docs, size, percent, "ngram-largest")
+    tried, links = tried.union(more_tried), links.union(more_links)
 
     # What is in different components even now is compared in full.
-    apart = still_apart(apart, links)
-    marked = apart.join(marks.select("node", "marks"), F.col("member.node") == F.col("node"))
+    left = still_apart(apart, links)
+    discard(apart)
+    marked = left.join(marks.select("node", "marks"), F.col("member.node") == F.col("node"))
     x, y = (
         marked.select("ngram", F.col("member").alias(s), F.col("component").alias(f"{s}_in"), F.col("marks").alias(f"{s}_marks"))
         for s in "xy"
     )
     possible = may_agree(F.col("x.n"), F.col("x_marks"), F.col("y.n"), F.col("y_marks"), percent)
     rest = pairs_of(x.join(y, "ngram").filter("x.node > y.node and x_in != y_in").filter(possible), "x", "y", percent)
-    links = links.union(verified(rest.join(tried, ["a", "b"], "left_anti"), marks, docs, size, percent, "ngram-rest"))
+    _, last_links = verified(rest.join(tried, ["a", "b"], "left_anti"), marks, docs, size, percent, "ngram-rest")
+    links = links.union(last_links)
+    discard(left, marks)
 
     groups = classes.join(link_components(links), "node", "left").select(
         "set_1", "set_2", F.coalesce("component", "node").alias("component")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Folders written by ``stored``, by the table read back from them.
+_folders: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the folder in ``spark.checkpoint.dir`` and read it back,
     so that later steps neither compute it again nor depend on an executor."""
@@ -29,7 +35,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(FREE_SHUFFLES, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned and that no later step reads."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def adding(df: DataFrame, *names: str) -> DataFrame:
