@@ -9,6 +9,7 @@ loses too many of its words that way is rejected.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.tables import read_table, stored
-from barlake.llm.words import Words, hash_words, mix, shingles, slices, text_bytes
+from barlake.llm.words import WORD, Words, hash_words, mix, shingles, slices, text_bytes
 
 SYMBOLS = "#*$%&|<>"
 #: Words in a repeated run.
 RUN = 3
 
 _SPACES = " \t\n\v\f\r"
+_WORD = re.compile(WORD)
 _SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, shared_line_words long, text string"
@@ -50,7 +52,7 @@ def without_lines(text: str | None, shared: list[int] | None) -> tuple[str | Non
     for line in text.split("\n"):
         words = line.split()
         if words and line_hash(words) in hashes:
-            lost += len(words)
+            lost += len(_WORD.findall(line))
         else:
             left.append(line)
     return "\n".join(left), lost

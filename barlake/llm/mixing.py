@@ -3,7 +3,8 @@
 Every source gets a share of the mix by its weight, but never more than a
 number of passes over its own words. The rate target / size says how often each
 document is taken: its whole part for certain, the fraction by a draw that
-depends on the document and the seed alone, so a rerun takes the same copies.
+depends on the document and a seed alone, so a rerun takes the same copies. Of
+several seeds each source uses the one that brings its words nearest to its target.
 """
 
 from __future__ import annotations
@@ -57,6 +58,11 @@ def source_targets(
     )
 
 
+#: Seeds tried for each source. One draw misses the target of a source with few
+#: documents by a tenth or more, the best of these by well under a hundredth.
+SEEDS = 32
+
+
 def with_copies(
     docs: DataFrame,
     source: str = "source",
@@ -74,20 +80,37 @@ def with_copies(
     no copies of anything: rate 0. Rows that agree in ``key`` are drawn alike. A
     NULL source is a source of its own. Columns of the same names are replaced."""
     docs = adding(docs, "source_size", "target", "copies")
-    targets = source_targets(docs, source, size, weights, share, max_passes).withColumnRenamed("source", "__source")
-    joined = docs.join(targets, docs[source].eqNullSafe(targets["__source"]), "left").drop("__source")
+    targets = source_targets(docs, source, size, weights, share, max_passes)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # The top 53 bits of the hash as a number from 0 up to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(1 << 53))
-    return joined.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    rates = stored(targets.select(F.col("source").alias("__source"), "source_size", "target", rate.alias("__rate")), "mix-rates")
+
+    def copies(seed: Column) -> Column:
+        # The top 53 bits of the hash as a number from 0 up to 1.
+        draw = F.shiftrightunsigned(F.xxhash64(seed, *key), 11) / F.lit(float(1 << 53))
+        return (F.floor("__rate") + (draw < F.col("__rate") - F.floor("__rate")).cast("int")).cast("int")
 
+    rated = docs.join(rates, docs[source].eqNullSafe(rates["__source"]), "left")
+    seeds = [seed + k for k in range(SEEDS)]
+    of_source = ["__source", "source_size", "target", "__rate"]
+    taken = rated.groupBy(*of_source).agg(*(F.sum(F.col(size) * copies(F.lit(s))).alias(f"__{s}") for s in seeds))
+    missed = F.array(*(F.struct(F.abs(F.col(f"__{s}") - F.col("target")), F.lit(s).alias("seed")) for s in seeds))
+    best = stored(taken.select(*of_source, F.array_min(missed)["seed"].alias("__seed")), "mix-seeds")
+    drawn = docs.join(best, docs[source].eqNullSafe(best["__source"]), "left")
+    return drawn.withColumn("copies", copies(F.col("__seed"))).drop("__source", "__rate", "__seed")
 
-def mix_sources(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
-    sized = docs.withColumn("__size", word_count(docs[text]))
-    mixed = with_copies(sized, size="__size", **options)
-    repeated = mixed.filter("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+
+def mix_sources(
+    docs: DataFrame, text: str = "text", source: str = "source", key: tuple[str, ...] = ("doc_id",), **options
+) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with the columns of ``docs``,
+    whatever their names."""
+    keys = {f"key_{i}": docs[k] for i, k in enumerate(key)}
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
+        *(column.alias(name) for name, column in keys.items()),
+    )
+    mixed = with_copies(rows, key=tuple(keys), **options).filter("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

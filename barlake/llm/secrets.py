@@ -46,22 +46,22 @@ ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|x{6}|1234567890",
 )
 
-#: Offsets are summed in blocks of this many, so that a text full of matches
+#: Matches are worked through in blocks of this many, so that a text full of them
 #: costs about n * sqrt(n) at worst, not n * n.
 BLOCK = 256
 
 
-def running_totals(values: Column) -> Column:
-    """For each element of an array of integers, the sum up to and including it."""
+def running(values: Column, combine, start: int) -> Column:
+    """For each element of an array of integers, it and all before it, combined from ``start`` on."""
     totals = lambda xs: F.aggregate(
         xs,
         F.array().cast("array<int>"),
-        lambda done, x: F.concat(done, F.array(F.coalesce(F.element_at(done, F.when(F.size(done) > 0, -1)), F.lit(0)) + x)),
+        lambda done, x: F.concat(done, F.array(combine(F.coalesce(F.element_at(done, F.when(F.size(done) > 0, -1)), F.lit(start)), x))),
     )
     starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
     blocks = F.transform(starts, lambda b: totals(F.slice(values, b * BLOCK + 1, BLOCK)))
-    before = totals(F.concat(F.array(F.lit(0)), F.transform(blocks, lambda b: F.element_at(b, -1))))
-    joined = F.zip_with(F.slice(before, 1, F.size(blocks)), blocks, lambda start, b: F.transform(b, lambda x: x + start))
+    before = totals(F.concat(F.array(F.lit(start)), F.transform(blocks, lambda b: F.element_at(b, -1))))
+    joined = F.zip_with(F.slice(before, 1, F.size(blocks)), blocks, lambda so_far, b: F.transform(b, lambda x: combine(so_far, x)))
     return F.when(F.size(values) > 0, F.flatten(joined)).otherwise(F.array().cast("array<int>"))
 
 
@@ -71,7 +71,7 @@ def spans_of(text: Column, pattern: str, kind: int, keep=None) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
     lengths = F.transform(found, F.length)
-    ends = running_totals(F.zip_with(F.slice(between, 1, F.size(found)), lengths, lambda a, b: a + b))
+    ends = running(F.zip_with(F.slice(between, 1, F.size(found)), lengths, lambda a, b: a + b), lambda a, b: a + b, 0)
     spans = F.zip_with(
         found, ends,
         lambda m, end: F.struct((end - F.length(m)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), m.alias("match")),
@@ -150,21 +150,23 @@ def span_text(spans: Column) -> Column:
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Put ``mark`` in place of every stretch of text that its ``secrets`` cover."""
-    last_end = lambda done: F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(-1))
-    joined = F.aggregate(
-        "secrets",
-        F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, s: F.when(
-            s["start"] <= last_end(done),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, F.when(F.size(done) > 0, -1))["start"].alias("start"), F.greatest(last_end(done), s["end"]).alias("end"))),
-            ),
-        ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))),
-    )
-    starts = F.concat(F.array(F.lit(0)), F.transform(joined, lambda s: s["end"]))
-    ends = F.concat(F.transform(joined, lambda s: s["start"]), F.array(F.length(text)))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a))
+    # How far the spans up to each one reach; a span that starts beyond opens a new stretch.
+    reach = running(F.transform("secrets", lambda s: s["end"]), F.greatest, -1)
+    before = F.slice(F.concat(F.array(F.lit(-1)), reach), 1, F.size(reach))
+    kept = F.zip_with("secrets", before, lambda s, end: F.struct(F.greatest(end, F.lit(0)).alias("from"), s["start"].alias("to"), (s["start"] > end).alias("opens")))
+    kept = F.concat(F.filter(kept, lambda k: k["opens"]), F.array(F.struct(F.element_at(reach, -1).alias("from"), F.length(text).alias("to"), F.lit(True).alias("opens"))))
+    cut = lambda whole, start, end: F.substring(whole, start + 1, end - start)
+
+    def pieces_of(block: Column) -> Column:
+        # A block's part of the text is cut out once, so that no piece is looked for from the text's start.
+        first = F.element_at(block, 1)["from"]
+        part = F.array(cut(F.col(text), first, F.element_at(block, -1)["to"]))
+        return F.flatten(F.transform(part, lambda p: F.transform(block, lambda k: cut(p, k["from"] - first, k["to"] - first))))
+
+    blocks = F.transform(F.array(kept), lambda all_kept: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_kept) - 1) / BLOCK).cast("int")), lambda b: F.slice(all_kept, b * BLOCK + 1, BLOCK)
+    ))
+    pieces = F.flatten(F.transform(F.flatten(blocks), pieces_of))
     return docs.withColumn(text, F.when(F.size("secrets") > 0, F.array_join(pieces, mark)).otherwise(F.col(text)))
 
 

@@ -17,18 +17,29 @@ from pyspark.sql import functions as F
 
 from barlake.llm.tables import adding, read_table
 
-#: One of these blocks an address.
+#: One of these blocks an address: English, then German, French, Spanish and Italian terms
+#: that hardly stand in any harmless address.
 STRICT_TERMS = (
-    "adult", "adultx", "bestiality", "camgirls", "casino", "escort", "escorts", "hentai", "hookup", "malware",
-    "milf", "nsfw", "nude", "nudes", "phishing", "porn", "porno", "pornhub", "sex", "sexcam", "slots", "spam",
+    "adultx", "bestiality", "camgirls", "casino", "hentai", "milf", "nsfw", "porn", "porno", "pornhub", "sexcam",
     "viagra", "warez", "xvideos", "xxx",
+    "pornos", "sexkontakte", "spielautomaten",
+    "pornographique", "sexcams",
+    "pornografia", "tragaperras",
+    "scommesse",
 )
-#: Several different ones of these block an address.
+#: Several different ones of these block an address. Each has harmless uses as well.
 SOFT_TERMS = (
-    "ads", "babes", "bet", "bets", "betting", "bonus", "cheap", "cialis", "crack", "dating", "drugs", "farm", "free",
-    "gamble", "gambling", "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery", "payday", "pharmacy",
-    "pill", "pills", "poker", "replica", "sexy", "torrent", "track", "tracker", "win",
+    "ads", "adult", "babes", "bet", "bets", "betting", "bonus", "cheap", "cialis", "crack", "dating", "drugs", "escort",
+    "escorts", "farm", "free", "gamble", "gambling", "girls", "hookup", "hot", "jackpot", "keygen", "loan", "loans",
+    "lottery", "malware", "nude", "nudes", "payday", "pharmacy", "phishing", "pill", "pills", "poker", "replica", "sex",
+    "sexy", "slots", "spam", "torrent", "track", "tracker", "win",
+    "gratis", "kredit", "nackt", "wetten",
+    "gratuit", "nue", "paris-sportifs", "sexe",
+    "apuestas", "desnudas", "sexo",
+    "nuda", "sesso",
 )
+#: Terms that a vocabulary may hold; the automaton over them is built in every Python worker.
+MAX_TERMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +88,20 @@ def term_hits(address: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> t
     return len(hits[1]), len(hits[0])
 
 
+def read_terms(vocabulary: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The strict and the soft terms of a table (``term``, ``weight``), for ``filter_urls``.
+
+    A weight of 1 or more makes a term strict, a smaller one above 0 soft. Terms are
+    taken in lower case; empty ones and those without a weight are left out, and the
+    larger weight of a repeated term counts."""
+    term = F.lower(F.trim("term"))
+    terms = vocabulary.filter("weight > 0").groupBy(term.alias("term")).agg(F.max("weight").alias("weight")).filter("term <> ''")
+    rows = terms.limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"the vocabulary has more than {MAX_TERMS} terms")
+    return tuple(sorted(r.term for r in rows if r.weight >= 1)), tuple(sorted(r.term for r in rows if r.weight < 1))
+
+
 def count_terms(address: Column, strict: tuple[str, ...], soft: tuple[str, ...]) -> Column:
     @F.arrow_udf("struct<strict:int,soft:int>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

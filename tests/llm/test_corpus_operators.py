@@ -132,7 +132,8 @@ def test_nearest_by_product_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-def test_join_similar_equals_brute_force(spark):
+@pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85)])
+def test_join_similar_equals_brute_force(spark, size, percent):
     rng = np.random.default_rng(7)
     texts = list(ODD)
     for _ in range(6):
@@ -145,14 +146,14 @@ def test_join_similar_equals_brute_force(spark):
     sets = {}
     for i, text in enumerate(texts):
         words = WORD.findall((text or "").lower())
-        sets[i] = {tuple(words[j : j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
+        sets[i] = {tuple(words[j : j + size]) for j in range(max(1, len(words) - size + 1))} if words else set()
     smallest = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) :
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    got = by_id(ngram_join.join_similar(odd_docs(spark, texts)), "n_shingles", "component_id")
+    got = by_id(ngram_join.join_similar(odd_docs(spark, texts), size, percent), "n_shingles", "component_id")
     assert {i: got[i] for i in sets} == {i: (len(s), smallest[i]) for i, s in sets.items()}
 
 

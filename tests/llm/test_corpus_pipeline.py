@@ -7,3 +7,38 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words here", None), (2, "日本", None), (3, "12 !", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(rows[:2])
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, secrets int, others string, target int"
+
+
+def documents(spark, texts, langs=None):
+    langs = langs or ["en"] * len(texts)
+    rows = [(i, t, lang, "s", len(t or ""), "a", 5, "b", 6) for i, (t, lang) in enumerate(zip(texts, langs, strict=True))]
+    return spark.createDataFrame(rows, SCHEMA), rows
+
+
+def test_missing_languages_are_filled_in_and_other_columns_stay(spark):
+    english, french = "the cat and the dog were with them there " * 5, "les chats et une souris avec nous dans cette maison " * 5
+    docs, rows = documents(spark, [english, french, english, "12 !", None], ["en", "fr", None, "en", "en"])
+    found = sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect()))
+    assert found == [rows[0], rows[1], (*rows[2][:2], "en", *rows[2][3:])]
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = lambda k: " ".join(f"w{k}x{j}" for j in range(60))
+    docs, rows = documents(spark, [text(1), text(2), text(1), text(1) + " end", "", None])
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 1, 4, 5}
+
+
+def test_secrets_leave_the_texts_and_other_columns_stay(spark):
+    docs, rows = documents(spark, ["password=hunter22 here", "nothing", None])
+    clean = sorted(map(tuple, corpus_pipeline.without_secrets(spark, docs, "").collect()))
+    assert clean[0] == (0, "[secret] here", "en", "s", 13, "a", 5, "b", 6) and clean[1] == rows[1] and clean[2][1] is None
+
+
+def test_mixed_documents_are_encoded(spark):
+    docs, rows = documents(spark, [f"some words {i}" for i in range(40)])
+    mixed = corpus_pipeline.mixed(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert all(r["decoded"].replace(" ", "") == r["text"].replace(" ", "") for r in corpus_pipeline.encoded(spark, docs, "").collect())

@@ -28,3 +28,10 @@ def test_limit_follows_the_host_and_copies_count_once(spark):
     got = judged(spark, copies + large + small)
     assert all(got[i]["kept"] for i, _, _ in copies + large)
     assert not any(got[i]["kept"] for i, _, _ in small[:20])
+
+
+def test_words_of_a_shared_line_are_counted_as_those_of_the_text(spark):
+    line = "\u00a0".join(f"menu{i}" for i in range(40))
+    rows = [(i, f"{own(i, 60)}\n{line}", "h") for i in range(40)]
+    got = judged(spark, rows)
+    assert all(r["n_words"] == 61 and r["shared_line_words"] == 1 and r["kept"] for r in got.values())
