@@ -25,6 +25,16 @@ from barlake.llm.tables import read_table, stored
 BATCH_ROWS = 1000
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` in one, so that no name clashes with one that a stage adds."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used)).alias("others"))
+
+
+def unpacked(packed_docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The ``columns`` that the documents had before."""
+    return packed_docs.select(*(F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labels teach; a missing label is filled in.
     Those without text or without a letter go. Where no label teaches a language,
@@ -33,20 +43,21 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = learn_languages(docs)
     if not model.names:
         return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = identify_languages(packed(docs, "text", "lang"), model).filter(F.col("lang_pred") != UNKNOWN)
+    return unpacked(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns, "text", "lang")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents whose five-word shingles are linked by 80 % similarity, the one
-    with the smallest id; documents without an id stay."""
+    with the smallest id; documents without an id stay, equal texts among them once."""
     groups = join_similar(docs).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, every secret in their texts replaced by a mark."""
-    return redact(find_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    clean = redact(find_secrets(packed(docs, "text", "n_chars"))).withColumn("n_chars", F.length("text").cast("long"))
+    return unpacked(clean, docs.columns, "text", "n_chars")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
