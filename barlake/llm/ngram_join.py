@@ -180,9 +180,12 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs.select("text"), size))
     sets = stored(ngram_sets(docs, size, percent, frequencies), "ngram-sets")
-    filled = sets.filter("n > 0 and doc_id is not null")
-    classes = stored(filled.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node")), "ngram-classes")
-    nodes = filled.withColumnRenamed("doc_id", "node").join(classes, ["set_1", "set_2", "node"], "left_semi")
+    ids = stored(sets.select("doc_id", "n", "set_1", "set_2"), "ngram-ids")
+    filled = "n > 0 and doc_id is not null"
+    classes = stored(ids.filter(filled).groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node")), "ngram-classes")
+    first = sets.filter(filled).withColumnRenamed("doc_id", "node").join(classes, ["set_1", "set_2", "node"], "left_semi")
+    nodes = stored(first.select("node", "n", "prefix", "marks"), "ngram-nodes")
+    discard(sets)
     marks = stored(nodes.select("node", "n", "marks"), "ngram-marks")
 
     # n-grams in the prefixes of two nodes or more, each with its smallest node. Both sides
@@ -192,6 +195,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     held = F.min(member).alias("lead"), F.max("node").alias("last"), F.count(F.lit(1)).alias("held")
     shared = rows.groupBy("ngram").agg(*held).filter("lead.node < last").drop("last")
     members = stored(rows.join(shared, "ngram").select("ngram", "lead", "held", member.alias("member")), "ngram-members")
+    discard(nodes)
 
     tried, links = verified(pairs_of(members, "member", "lead", percent), marks, docs, size, percent, "ngram-lead")
 
@@ -225,7 +229,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     groups = classes.join(link_components(links), "node", "left").select(
         "set_1", "set_2", F.coalesce("component", "node").alias("component")
     )
-    return sets.join(groups, ["set_1", "set_2"], "left").select(
+    return ids.join(groups, ["set_1", "set_2"], "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
