@@ -1,5 +1,9 @@
 """Stages of the corpus job on small made-up documents."""
 
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -41,4 +45,7 @@ def test_mixed_documents_are_encoded(spark):
     docs, rows = documents(spark, [f"some words {i}" for i in range(40)])
     mixed = corpus_pipeline.mixed(spark, docs, "")
     assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
-    assert all(r["decoded"].replace(" ", "") == r["text"].replace(" ", "") for r in corpus_pipeline.encoded(spark, docs, "").collect())
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for r in corpus_pipeline.encoded(spark, docs, "").collect():
+        ids = model.encode(r["text"], add_special_tokens=False).ids
+        assert (r["token_ids"], r["decoded"]) == (ids, model.decode(ids, skip_special_tokens=False))
