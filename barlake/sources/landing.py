@@ -141,4 +141,6 @@ def scan_price_bars(bars: DataFrame, symbols: Iterable[str], day: dt.date | None
         target = chosen.agg(F.max(F.to_date("bar_time"))).scalar()
     else:
         target = F.lit(day).cast("date")
-    return chosen.filter(F.to_date("bar_time") == target).select(*schemas.field_names(schemas.INTRADAY_BARS))
+    # Compared as times, so that the filter reaches the files.
+    start, end = target.cast("timestamp_ntz"), F.date_add(target, 1).cast("timestamp_ntz")
+    return chosen.filter((F.col("bar_time") >= start) & (F.col("bar_time") < end)).select(*schemas.field_names(schemas.INTRADAY_BARS))

@@ -4,11 +4,13 @@ turned into rows of fiscal dates."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.operators import cashflow as CF
 from barlake.operators.reshape import metric_panel
@@ -103,3 +105,13 @@ def test_normalize_columns_renames_only(spark):
     clash = spark.createDataFrame([(1, 2)], "`a b` int, a_b int")
     with pytest.raises(ValueError):
         normalize_columns(clash)
+
+
+def test_day_of_scanned_bars_reaches_the_files(spark, sf_dir, capsys):
+    bars = spark.read.parquet(f"{sf_dir}/intraday_bars.parquet")
+    day = dt.date(2026, 2, 10)
+    found = landing.scan_price_bars(bars, ["QVRA"], day)
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(bar_time,2026-02-10" in capsys.readouterr().out
+    expected = bars.filter((F.upper(F.trim("ticker")) == "QVRA") & (F.to_date("bar_time") == F.lit(day)))
+    assert found.count() == expected.count() > 0
