@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import floor_hour
 from barlake.operators.joins import small_side
-from barlake.operators.sequences import blocked_rows_window
+from barlake.operators.sequences import BLOCK_ROWS, blocked_rows_window
 from barlake.operators.stats import with_company
 
 SESSION_SLOTS = 78  # 09:30, 09:35 ... 15:55
@@ -298,11 +298,11 @@ def split_events(fact: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_prices(fact: DataFrame) -> DataFrame:
-    """Prices divided and volume multiplied by the product of all later splits.
+def with_split_factor(fact: DataFrame) -> DataFrame:
+    """Add ``factor``, the product of all splits on later days.
 
-    The factor is a suffix product over a per-(stock, day) table, one row per
-    day, then joined back on (stock, trade date).
+    It is a suffix product over a per-(stock, day) table, one row per day, joined
+    back on (stock, trade date).
     """
     day_ratio = fact.groupBy("stock_sk", "trade_date").agg(
         F.coalesce(
@@ -316,9 +316,13 @@ def split_adjusted_prices(fact: DataFrame) -> DataFrame:
     factors = day_ratio.select(
         "stock_sk", "trade_date", F.coalesce(F.product("ratio").over(later), F.lit(1.0)).alias("factor")
     )
-    joined = fact.join(small_side(factors), ["stock_sk", "trade_date"])
+    return fact.join(small_side(factors), ["stock_sk", "trade_date"])
+
+
+def split_adjusted_prices(fact: DataFrame) -> DataFrame:
+    """Prices divided and volume multiplied by the product of all later splits."""
     f = F.col("factor")
-    return joined.select(
+    return with_split_factor(fact).select(
         "stock_sk",
         "price_time",
         (F.col("open_price").cast("double") / f).alias("adj_open"),
@@ -472,3 +476,34 @@ def bar_anomaly_detection(fact: DataFrame, lookback: int = 78, min_rows: int = 2
     return scored.filter((F.col("n") >= min_rows) & (F.col("s") > 0)).select(
         "stock_sk", "price_time", "open_price", z.alias("z")
     ).filter(F.abs(F.col("z")) >= threshold)
+
+
+def moving_average_backtest(fact: DataFrame, preceding: int = 12, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Growth of each stock if held only while its split-adjusted open is above the
+    mean of itself and the ``preceding`` opens before it, next to holding it throughout.
+
+    Missing, zero and negative opens are left out first. A bar's gain is known at the
+    next bar, so each bar looks back: the frame that ends one row before it gives the
+    earlier bar's price and average, also over the border of a block. Growth is a
+    product, which Spark multiplies up per task before it shuffles one row per stock.
+    """
+    opens = with_split_factor(fact).select(
+        "stock_sk", "trade_date", "price_time", (F.col("open_price").cast("double") / F.col("factor")).alias("x")
+    )
+    steps = blocked_rows_window(
+        opens.filter(F.col("x") > 0),
+        "stock_sk",
+        "trade_date",
+        "price_time",
+        preceding + 1,
+        lambda w: {"before": F.last("x").over(w), "average": F.avg("x").over(w)},
+        block_rows=block_rows,
+        frame_end=-1,
+    ).filter(F.col("before").isNotNull())
+    held = F.col("before") - F.col("average") > F.col("average") * 1e-9
+    return steps.groupBy("stock_sk").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(held).alias("held_bars"),
+        F.product(F.when(held, F.col("x") / F.col("before")).otherwise(1.0)).alias("rule_growth"),
+        (F.max_by("x", "price_time") / F.min_by("before", "price_time")).alias("hold_growth"),
+    )

@@ -263,6 +263,20 @@ SELECT f.stock_sk, f.price_time,
 FROM fact f JOIN factors x USING (stock_sk, trade_date)
 """
 
+MOVING_AVERAGE_BACKTEST_SQL = "WITH adjusted AS (" + SPLIT_ADJUSTED_PRICES_SQL + """),
+steps AS (
+    SELECT stock_sk, price_time, adj_open AS x,
+        avg(adj_open) OVER (PARTITION BY stock_sk ORDER BY price_time ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS average,
+        lead(adj_open) OVER (PARTITION BY stock_sk ORDER BY price_time) / adj_open AS gain
+    FROM adjusted WHERE adj_open > 0
+)
+SELECT stock_sk, count(gain) AS bars,
+    count(*) FILTER (gain IS NOT NULL AND x - average > average * 1e-9) AS held_bars,
+    coalesce(product(gain) FILTER (x - average > average * 1e-9), 1.0) AS rule_growth,
+    arg_max(x, price_time) / arg_min(x, price_time) AS hold_growth
+FROM steps GROUP BY stock_sk HAVING count(*) > 1
+"""
+
 SESSION_GRID_CTE = """,
 grid_dates AS (SELECT DISTINCT trade_date FROM fact),
 grid AS (

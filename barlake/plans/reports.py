@@ -146,8 +146,17 @@ def split_events_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_adjusted_prices_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reads the fact twice (bars and splits per day), so it is computed once and stored."""
     fact, _ = _fact_and_dim(spark, root)
-    return B.split_adjusted_prices(fact)
+    return B.split_adjusted_prices(fact.drop("dividends", "inserted_at").checkpoint())
+
+
+def moving_average_backtest_report(spark: SparkSession, root: str) -> DataFrame:
+    """What holding each stock only above its moving average would have returned."""
+    fact, _ = _fact_and_dim(spark, root)
+    return B.moving_average_backtest(
+        fact.select("stock_sk", "trade_date", "price_time", "open_price", "stock_splits").checkpoint()
+    )
 
 
 def bar_gaps_report(spark: SparkSession, root: str) -> DataFrame:
@@ -166,8 +175,9 @@ def volume_quantiles_approx_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_anomaly_detection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reads the fact twice (opens and rows per day), so it is computed once and stored."""
     fact, _ = _fact_and_dim(spark, root)
-    return B.bar_anomaly_detection(fact)
+    return B.bar_anomaly_detection(fact.select("stock_sk", "trade_date", "price_time", "open_price").checkpoint())
 
 
 # Landing-side reports: cleaning, reshaping and quality of the feeds.

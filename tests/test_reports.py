@@ -31,6 +31,7 @@ CASES = [
     (reports.dividend_events_report, SQL.DIVIDEND_EVENTS_SQL, 3, 0),
     (reports.split_events_report, SQL.SPLIT_EVENTS_SQL, 3, 0),
     (reports.split_adjusted_prices_report, SQL.SPLIT_ADJUSTED_PRICES_SQL, 2, 1e-9),
+    (reports.moving_average_backtest_report, SQL.MOVING_AVERAGE_BACKTEST_SQL, 1, 1e-9),
     (reports.bar_gaps_report, SQL.BAR_GAPS_SQL, 2, 0),
     (reports.gap_filled_bars_report, SQL.GAP_FILLED_BARS_SQL, 2, 0),
     (reports.bar_anomaly_detection_report, SQL.BAR_ANOMALY_DETECTION_SQL, 2, 1e-6),

@@ -100,3 +100,30 @@ def test_ewma_on_landed_data(spark, sf_dir):
         want = _ewma_brute([o for _, o, _ in seq], 2 / 14)
         for (_, _, h), w in zip(seq, want):
             assert (w is None and h is None) or math.isclose(h, w, rel_tol=1e-9)
+
+
+def test_backtest_over_block_borders(spark):
+    base = dt.datetime(2024, 1, 2, 9, 30)
+    rows = []
+    for sk, n in ((1, 150), (2, 2), (3, 1)):
+        for i in range(n):
+            # A 2:1 split on the sixth day; missing, zero and negative opens in between.
+            price = None if i % 19 == 4 else 0 if i % 23 == 7 else -1 if i % 29 == 9 else (100 + i * 7 % 13) / (2 if i >= 50 else 1)
+            split = Decimal(2) if sk == 1 and i == 50 else Decimal(0)
+            t = base + dt.timedelta(days=i // 10, minutes=5 * (i % 10))
+            rows.append((sk, t, None if price is None else Decimal(str(price)), split, t.date()))
+    rows.append((4, base, None, Decimal(0), base.date()))
+    schema = "stock_sk long, price_time timestamp_ntz, open_price decimal(18,6), stock_splits decimal(18,6), trade_date date"
+    got = {r.stock_sk: r for r in B.moving_average_backtest(spark.createDataFrame(rows, schema), block_rows=16).collect()}
+    assert set(got) == {1, 2}
+    for sk, row in got.items():
+        x = [float(o) / (2 if sk == 1 and t < base + dt.timedelta(days=5) else 1) for s, t, o, _, _ in rows if s == sk and o and o > 0]
+        held = [i for i in range(len(x) - 1) if x[i] > sum(x[max(0, i - 12) : i + 1]) / min(i + 1, 13) * (1 + 1e-9)]
+        assert (row.bars, row.held_bars) == (len(x) - 1, len(held))
+        assert math.isclose(row.rule_growth, math.prod(x[i + 1] / x[i] for i in held), rel_tol=1e-9)
+        assert math.isclose(row.hold_growth, x[-1] / x[0], rel_tol=1e-12)
+
+
+def test_backtest_of_nothing(spark):
+    schema = "stock_sk long, price_time timestamp_ntz, open_price decimal(18,6), stock_splits decimal(18,6), trade_date date"
+    assert B.moving_average_backtest(spark.createDataFrame([], schema)).collect() == []
