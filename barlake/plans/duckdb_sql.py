@@ -54,6 +54,11 @@ SELECT stock_sk, price_time, open_price, high_price, low_price, close_price, vol
 FROM fact
 """
 
+PRICE_PROFILE_SQL = "WITH " + PRICE_FACT_CTE + """
+SELECT stock_sk, date_trunc('hour', price_time) AS hour, open_price, count(*) AS bars, CAST(sum(volume) AS BIGINT) AS volume
+FROM fact WHERE open_price IS NOT NULL GROUP BY ALL
+"""
+
 HOURLY_STATS_CTE = PRICE_FACT_CTE + """,
 stats AS (
     SELECT c.stock_symbol, c.company_name,

@@ -102,6 +102,18 @@ HOURLY_STATS = T.StructType(
     ]
 )
 
+PRICE_PROFILE = T.StructType(
+    [
+        T.StructField("stock_sk", T.LongType()),
+        T.StructField("hour", T.TimestampNTZType()),
+        T.StructField("open_price", PRICE_DECIMAL),
+        T.StructField("bars", T.LongType()),
+        T.StructField("volume_bars", T.LongType()),
+        T.StructField("volume_sum", T.LongType()),
+        T.StructField("trade_date", T.DateType()),
+    ]
+)
+
 REJECTED_BARS = T.StructType(
     [
         T.StructField("bar_time", T.TimestampNTZType()),

@@ -31,6 +31,7 @@ TABLES = {
     "fact_price_intraday": schemas.FACT_PRICE_INTRADAY,
     "mv_price_intraday_stats": schemas.HOURLY_STATS,
     "hourly_stats_live": schemas.HOURLY_STATS,
+    "price_profile": schemas.PRICE_PROFILE,
     "rejected_bars": schemas.REJECTED_BARS,
 }
 
@@ -38,6 +39,7 @@ TABLES = {
 PARTITIONED = {
     "fact_price_intraday": "trade_date",
     "hourly_stats_live": "stats_date",
+    "price_profile": "trade_date",
     "rejected_bars": "load",
 }
 

@@ -19,12 +19,21 @@ from pyspark.sql.types import StructType
 from barlake import schemas
 from barlake.operators import cashflow as CF
 from barlake.operators import companies as C
+from barlake.operators.price_profile import add_counts, changed_counts, price_profile, signed_counts
 from barlake.operators.prices import clean_bars, fits_fact, latest_per_key, price_fact, resolve_bars
 from barlake.operators.stats import hourly_stats
 from barlake.plans import loads as L
 from barlake.plans.common import DEFAULT_NOW, prepare
 from barlake.schemas import BAR_METRICS, COMPANY_ATTRIBUTES
-from barlake.sources.warehouse import read_table, table_exists, write_table
+from barlake.sources.warehouse import (
+    TABLES,
+    newest_version,
+    note_versions,
+    noted_versions,
+    read_table,
+    table_exists,
+    write_table,
+)
 
 
 def batch_time(batch_id: int, start: dt.datetime = DEFAULT_NOW) -> dt.datetime:
@@ -212,3 +221,45 @@ def stream_hourly_stats(
 
     _run(landed_stream(spark, schemas.INTRADAY_BARS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
     return read_table(spark, root, "hourly_stats_live")
+
+
+def stream_price_profile(
+    spark: SparkSession,
+    source: str,
+    dim: DataFrame,
+    root: str,
+    checkpoint: str,
+    now: Callable[[int], dt.datetime] = batch_time,
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Upsert bars into the price fact and keep the profile of prices per hour with it.
+
+    Each micro-batch adds its bars to the stored counts and takes out those that it
+    replaces, and only the trade dates that it brings are written. Counts are not
+    idempotent by themselves, so before its first write a batch notes the versions of
+    both tables; if it is applied again after a crash, it starts from these once more.
+    Superseded versions may be removed between batches, not during one.
+    """
+    prepare(spark)
+    profile, note = "price_profile", "price_profile_basis"
+    if table_exists(spark, root, L.PRICES) and not table_exists(spark, root, profile):
+        write_table(add_counts(signed_counts(read_table(spark, root, L.PRICES), 1)), root, profile)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        basis = noted_versions(spark, root, note)
+        if basis.get(checkpoint) != batch_id:
+            basis = {checkpoint: batch_id, **{name: newest_version(spark, root, name) for name in (L.PRICES, profile)}}
+            note_versions(spark, root, note, basis)
+        fresh = price_fact(batch, dim, now(batch_id)).checkpoint()
+        dates = F.broadcast(fresh.select("trade_date").distinct())
+
+        def stored(name: str) -> DataFrame:
+            if not basis[name]:
+                return spark.createDataFrame([], TABLES[name])
+            return read_table(spark, root, name, basis[name]).join(dates, "trade_date", "left_semi")
+
+        write_table(add_counts(stored(profile).filter("bars > 0"), changed_counts(stored(L.PRICES), fresh)), root, profile)
+        L.upsert_prices(spark, root, fresh)
+
+    _run(landed_stream(spark, schemas.INTRADAY_BARS, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+    return price_profile(read_table(spark, root, profile))

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.operators.price_profile import stats_of_profile
 from barlake.operators.prices import price_fact
 from barlake.operators.stats import hourly_stats
 from barlake.plans import loads as L
 from barlake.session import new_run_dir
+from barlake.sources.warehouse import read_table
 from barlake.streaming import upserts as U
 
 T0 = dt.datetime(2026, 2, 2, 10, 0, 0)
@@ -175,3 +179,59 @@ def test_stream_resumes_after_a_lost_checkpoint_copy(spark):
     everything = spark.createDataFrame([r for rows in ARRIVALS for r in rows], schemas.INTRADAY_BARS)
     assert _rows(out, FACT_VALUES) == _rows(price_fact(everything, dim, T0), FACT_VALUES)
     assert out.groupBy("stock_sk", "price_time").count().filter(F.col("count") > 1).count() == 0
+
+
+def _counted(fact):
+    """The profile of a fact, counted row by row."""
+    found = defaultdict(list)
+    for r in fact.filter("open_price IS NOT NULL").collect():
+        found[r.stock_sk, r.price_time.replace(minute=0, second=0), r.open_price].append(r.volume)
+    volumes = {k: [v for v in vs if v is not None] for k, vs in found.items()}
+    return sorted((*k, len(vs), sum(volumes[k]) if volumes[k] else None) for k, vs in found.items())
+
+
+PROFILE = ["stock_sk", "hour", "open_price", "bars", "volume"]
+
+
+def test_price_profile_stream_stopped_between_its_two_writes(spark, monkeypatch):
+    dim = _dim(spark)
+    day = 86400
+    # Prices that several bars share, one of them without a volume; then revisions, one
+    # of which leaves a whole day without a price, and a late bar.
+    arrivals = [
+        [_bar(0, "AAA", 10.0, 1), _bar(60, "AAA", 10.0, 2, volume=NAN), _bar(120, "AAA", 11.0, 3), _bar(day, "AAA", 9.0, 4)],
+        [_bar(120, "AAA", 10.0, 5, volume=7.0), _bar(day, "AAA", NAN, 6), _bar(5, "BBB", 3.0, 7, volume=NAN)],
+        [_bar(180, "AAA", 12.0, 8), _bar(0, "AAA", 12.0, 9), _bar(-7200, "BBB", 3.0, 10)],
+    ]
+    source, root, checkpoint = (new_run_dir(spark, x) for x in ("arrivals", "w", "ckpt"))
+    run = lambda: U.stream_price_profile(spark, f"{source}/*/*.parquet", dim, root, checkpoint)
+    upsert = L.upsert_prices
+    for i, rows in enumerate(arrivals):
+        _land(spark, source, i, rows)
+
+        def stop(*args, before=i % 2 == 0):
+            if not before:
+                upsert(*args)
+            raise RuntimeError("stopped")
+
+        # The batch stops before or after the fact is written, and is then applied again.
+        monkeypatch.setattr(L, "upsert_prices", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+        monkeypatch.setattr(L, "upsert_prices", upsert)
+        out = run()
+        landed = spark.createDataFrame([r for rows in arrivals[: i + 1] for r in rows], schemas.INTRADAY_BARS)
+        assert _rows(out, PROFILE) == _counted(price_fact(landed, dim, T0))
+
+    stats = stats_of_profile(read_table(spark, root, "price_profile"), dim)
+    cols = schemas.field_names(schemas.HOURLY_STATS)
+    assert _rows(stats, cols) == _rows(hourly_stats(read_table(spark, root, L.PRICES), dim).filter("avg_open IS NOT NULL"), cols)
+
+
+def test_price_profile_of_a_fact_loaded_before(spark):
+    dim = _dim(spark)
+    source, root = new_run_dir(spark, "arrivals"), new_run_dir(spark, "w")
+    L.upsert_prices(spark, root, price_fact(spark.createDataFrame(ARRIVALS[0], schemas.INTRADAY_BARS), dim, T0))
+    _land(spark, source, 0, ARRIVALS[1])
+    out = U.stream_price_profile(spark, f"{source}/*/*.parquet", dim, root, new_run_dir(spark, "ckpt"))
+    assert _rows(out, PROFILE) == _counted(read_table(spark, root, L.PRICES))
