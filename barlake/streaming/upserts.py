@@ -20,7 +20,7 @@ from barlake import schemas
 from barlake.operators import cashflow as CF
 from barlake.operators import companies as C
 from barlake.operators.price_profile import add_counts, changed_counts, price_profile, signed_counts
-from barlake.operators.prices import clean_bars, fits_fact, latest_per_key, price_fact, resolve_bars
+from barlake.operators.prices import latest_per_key, price_fact, resolve_bars, usable_bars
 from barlake.operators.stats import hourly_stats
 from barlake.plans import loads as L
 from barlake.plans.common import DEFAULT_NOW, prepare
@@ -173,8 +173,7 @@ def stream_latest_bar(
     order = F.struct("price_time", "_seq")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        usable = clean_bars(batch).filter(fits_fact())
-        bars = latest_per_key(resolve_bars(usable, dim), ["stock_sk", "price_time"], list(BAR_METRICS)).select(
+        bars = latest_per_key(resolve_bars(usable_bars(batch), dim), ["stock_sk", "price_time"], list(BAR_METRICS)).select(
             "stock_sk", "price_time", "_seq", "open_price", "close_price", "volume"
         )
         if table_exists(spark, root, "latest_bar"):
