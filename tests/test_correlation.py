@@ -83,7 +83,15 @@ def test_series_growing_at_a_constant_rate_gives_null(spark):
             rows.append((2, t, Decimal(10) * Decimal("1.2") ** i, t.date()))
             rows.append((3, t, Decimal(10 + (i + day) % 4), t.date()))
     fact = spark.createDataFrame(rows, "stock_sk long, price_time timestamp_ntz, close_price decimal(18,6), trade_date date")
-    pairs = R.return_correlation(fact).collect()
-    assert {(p.stock_sk_a, p.stock_sk_b, p.n, p.correlation) for p in pairs} == {
-        (1, 2, 40, None), (1, 3, 40, None), (2, 3, 40, None)
-    }
+    for per_block in (512, 1):
+        pairs = R.return_correlation(fact, stocks_per_block=per_block).collect()
+        assert {(p.stock_sk_a, p.stock_sk_b, p.n, p.correlation) for p in pairs} == {
+            (1, 2, 40, None), (1, 3, 40, None), (2, 3, 40, None)
+        }
+
+
+def test_pairs_are_not_shuffled(spark, sf_dir):
+    """There are as many pairs a day as stocks squared, too many to store."""
+    fact, _ = reports._fact_and_dim(spark, sf_dir)
+    plan = R.return_correlation(fact)._jdf.queryExecution().executedPlan().toString()
+    assert "stock_sk_a" in plan and "hashpartitioning(stock_sk_a" not in plan
