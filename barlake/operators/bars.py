@@ -9,9 +9,10 @@ per-day tables, so a ticker holding a third of the rows still spreads out.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.functions.columns import floor_hour
 from barlake.operators.joins import small_side
@@ -162,84 +163,51 @@ def moving_average_60min(fact: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _running(terms: pa.Array, factors: pa.Array, start: pa.Array) -> pa.Array:
+    """Running values of e = term + factor * e from ``start``; NULL without a start."""
+    out = []
+    for added, kept, e in zip(terms.to_pylist(), factors.to_pylist(), start.to_pylist(), strict=True):
+        out.append(None if e is None else [e := a + k * e for a, k in zip(added, kept, strict=True)])
+    return pa.array(out, pa.list_(pa.float64()))
+
+
 def ewma_open(fact: DataFrame, span: int = 13) -> DataFrame:
     """Exponentially weighted moving average of each stock's open in time order.
 
-    The recurrence e = a*x + (1-a)*e_prev is linear, so it is split: each
-    (stock, trade date) block runs it from zero in pandas and reports its
-    decay (1-a)^m; a per-stock pass over the small per-day summary chains the
-    days; a join puts each day's incoming value back on its rows.
+    The recurrence e = a*x + (1-a)*e_prev is linear, so it is split by trade date:
+    each day's bars are one row, which says what the day adds and what it leaves of
+    the value before it. These few numbers are chained for each stock, and every day
+    then runs from its own starting value.
     """
     alpha = 2.0 / (span + 1)
-    keep = 1.0 - alpha
-
-    def local_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("price_time")
-        x = pdf["open_price"].astype("float64")
-        m = x.notna().cumsum()
-        start = pd.concat([pd.Series([0.0]), x.reset_index(drop=True)], ignore_index=True)
-        local = start.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().iloc[1:].to_numpy()
-        firsts = x.dropna()
-        return pd.DataFrame(
-            {
-                "stock_sk": pdf["stock_sk"].to_numpy(),
-                "trade_date": pdf["trade_date"].to_numpy(),
-                "price_time": pdf["price_time"].to_numpy(),
-                "local": local,
-                "decay": keep ** m.to_numpy().astype("float64"),
-                "seen": m.to_numpy().astype("int64"),
-                "day_first": float(firsts.iloc[0]) if len(firsts) else float("nan"),
-            }
-        )
-
-    local_schema = (
-        "stock_sk long, trade_date date, price_time timestamp_ntz, local double, "
-        "decay double, seen long, day_first double"
-    )
-    rows = fact.select("stock_sk", "trade_date", "price_time", F.col("open_price").cast("double"))
-    # Both the per-day summary and the final join read the pandas pass; a
-    # reliable checkpoint runs it once.
-    local = rows.groupBy("stock_sk", "trade_date").applyInPandas(local_pass, local_schema).checkpoint()
-
-    days = local.groupBy("stock_sk", "trade_date").agg(
-        F.max_by("local", "price_time").alias("day_local"),
-        F.max_by("decay", "price_time").alias("day_decay"),
-        F.max("seen").alias("day_seen"),
-        F.first("day_first").alias("day_first"),
-    )
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date")
-        incoming, starts = [], []
-        e = None
-        for loc, dec, seen, first in zip(pdf["day_local"], pdf["day_decay"], pdf["day_seen"], pdf["day_first"]):
-            if e is None and seen > 0:
-                incoming.append(first)
-                starts.append(True)
-                e = loc + dec * first
-            else:
-                incoming.append(e)
-                starts.append(False)
-                if e is not None:
-                    e = loc + dec * e
-        return pd.DataFrame(
-            {
-                "stock_sk": pdf["stock_sk"].to_numpy(),
-                "trade_date": pdf["trade_date"].to_numpy(),
-                "incoming": pd.array(incoming, dtype="Float64"),
-                "starts": starts,
-            }
-        )
-
-    carry = days.groupBy("stock_sk").applyInPandas(
-        chain, "stock_sk long, trade_date date, incoming double, starts boolean"
-    )
-    joined = local.join(small_side(carry), ["stock_sk", "trade_date"])
-    ewma = F.when(
-        F.col("incoming").isNull() | (F.col("starts") & (F.col("seen") == 0)), F.lit(None)
-    ).otherwise(F.col("local") + F.col("decay") * F.col("incoming"))
-    out = joined.select("stock_sk", "price_time", ewma.cast("double").alias("ewma"))
-    return fact.select("stock_sk", "price_time", "open_price").join(out, ["stock_sk", "price_time"])
+    is_open = lambda bar: bar["open_price"].isNotNull()
+    term = lambda bar: F.coalesce(bar["open_price"].cast("double") * alpha, F.lit(0.0))
+    factor = lambda bar: F.when(is_open(bar), F.lit(1.0 - alpha)).otherwise(F.lit(1.0))
+
+    bars = F.array_sort(F.collect_list(F.struct("price_time", "open_price"))).alias("bars")
+    days = fact.groupBy("stock_sk", "trade_date").agg(bars).checkpoint()
+    day = F.struct(
+        "trade_date",
+        F.aggregate("bars", F.lit(0.0), lambda e, bar: term(bar) + factor(bar) * e).alias("adds"),
+        F.aggregate("bars", F.lit(1.0), lambda e, bar: factor(bar) * e).alias("keeps"),
+        F.get(F.filter("bars", is_open), F.lit(0)).alias("first"),
+    )
+    stocks = days.groupBy("stock_sk").agg(F.array_sort(F.collect_list(day)).alias("days"))
+    stocks = stocks.withColumn("first", F.get(F.filter("days.first", lambda bar: bar.isNotNull()), F.lit(0)))
+    start = F.col("first.open_price").cast("double")
+    chained = stocks.withColumn("start", start).withColumn("after", _running("days.adds", "days.keeps", "start"))
+    before = chained.select("stock_sk", "first", "start", "after", F.posexplode("days").alias("i", "day")).select(
+        "stock_sk",
+        F.col("day.trade_date").alias("trade_date"),
+        F.col("first.price_time").alias("since"),
+        F.coalesce(F.get("after", F.col("i") - 1), "start").alias("before"),
+    )
+    levels = _running(F.transform("bars", term), F.transform("bars", factor), F.col("before"))
+    rows = days.join(before, ["stock_sk", "trade_date"]).withColumn("levels", levels)
+    return rows.select("stock_sk", "since", "levels", F.posexplode("bars").alias("i", "bar")).select(
+        "stock_sk", "bar.price_time", "bar.open_price", F.when(F.col("bar.price_time") >= F.col("since"), F.get("levels", "i")).alias("ewma")
+    )
 
 
 def sector_hourly_stats(fact: DataFrame, dim: DataFrame) -> DataFrame:

@@ -127,3 +127,10 @@ def test_backtest_over_block_borders(spark):
 def test_backtest_of_nothing(spark):
     schema = "stock_sk long, price_time timestamp_ntz, open_price decimal(18,6), stock_splits decimal(18,6), trade_date date"
     assert B.moving_average_backtest(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_bars_are_computed_once_for_averages_and_gaps(spark, sf_dir):
+    """The landed bars are read by an earlier step only, not again by each part of the plan."""
+    for report in (reports.ewma_open_report,):
+        plan = report(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "intraday_bars" not in plan and "FlatMapGroupsInPandas" not in plan
