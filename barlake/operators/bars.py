@@ -356,6 +356,9 @@ def gap_filled_bars(fact: DataFrame) -> DataFrame:
         "last_t",
         F.explode(F.sequence(F.to_date("first_t"), F.to_date("last_t"))).alias("trade_date"),
     ).join(F.broadcast(dates), "trade_date")
+    # Few bytes become many rows, so they are spread out by number and not by size.
+    parts = max(1, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    stock_days = stock_days.repartition(parts, "stock_sk", "trade_date")
     grid = stock_days.select(
         "stock_sk",
         "trade_date",

@@ -131,6 +131,6 @@ def test_backtest_of_nothing(spark):
 
 def test_bars_are_computed_once_for_averages_and_gaps(spark, sf_dir):
     """The landed bars are read by an earlier step only, not again by each part of the plan."""
-    for report in (reports.ewma_open_report,):
+    for report in (reports.ewma_open_report, reports.gap_filled_bars_report):
         plan = report(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
         assert "intraday_bars" not in plan and "FlatMapGroupsInPandas" not in plan
