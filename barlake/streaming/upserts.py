@@ -211,7 +211,7 @@ def stream_hourly_stats(
     prepare(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = price_fact(batch, dim, now(batch_id)).checkpoint()
+        fresh = L.kept_batch(price_fact(batch, dim, now(batch_id)))
         L.upsert_prices(spark, root, fresh)
         dates = fresh.select("trade_date").distinct()
         fact = read_table(spark, root, L.PRICES).join(F.broadcast(dates), "trade_date", "left_semi")
@@ -249,7 +249,7 @@ def stream_price_profile(
         if basis.get(checkpoint) != batch_id:
             basis = {checkpoint: batch_id, **{name: newest_version(spark, root, name) for name in (L.PRICES, profile)}}
             note_versions(spark, root, note, basis)
-        fresh = price_fact(batch, dim, now(batch_id)).checkpoint()
+        fresh = L.kept_batch(price_fact(batch, dim, now(batch_id)))
         dates = F.broadcast(fresh.select("trade_date").distinct())
 
         def stored(name: str) -> DataFrame:

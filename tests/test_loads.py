@@ -255,3 +255,14 @@ def test_cash_flows_only_fail_on_ambiguous_symbols_in_use(spark):
     assert L.load_cash_flows(spark, statements.filter("_seq = 1"), dim, new_run_dir(spark, "w"), NOW).count() == 1
     with pytest.raises(ValueError, match="several companies"):
         L.load_cash_flows(spark, statements, dim, new_run_dir(spark, "w"), NOW)
+
+
+def test_a_kept_batch_is_written_once(spark, monkeypatch):
+    written = []
+    new_dir = L.new_run_dir
+    monkeypatch.setattr(L, "new_run_dir", lambda *a: written.append(a[1]) or new_dir(*a))
+    root = new_dir(spark, "w")
+    for seq in (1, 2):
+        bars, dim = _small(spark, _bar(seq, "AAA", seq))
+        L.upsert_prices(spark, root, L.kept_batch(price_fact(bars, dim, NOW)))
+    assert written == ["price-batch"] * 2
