@@ -17,7 +17,7 @@ from barlake.llm.languages import UNKNOWN, identify_languages, learn_languages
 from barlake.llm.mixing import mix_sources
 from barlake.llm.ngram_join import join_similar
 from barlake.llm.secrets import find_secrets, redact
-from barlake.llm.tables import read_table, stored
+from barlake.llm.tables import read_table, stored, whole_if_few
 
 
 #: Rows that Spark hands to Python at a time. Documents may be long, and an executor
@@ -49,9 +49,16 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents whose five-word shingles are linked by 80 % similarity, the one
-    with the smallest id; documents without an id stay, equal texts among them once."""
-    groups = join_similar(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    with the smallest id; documents without an id stay, equal texts among them once.
+
+    Only ids are shuffled. Texts are compared where an id, or its lack, is repeated."""
+    copies = stored(join_similar(docs).filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(whole_if_few(copies), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("repeated_id")).count().filter("count > 1").select("repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeated, same = whole_if_few(repeated), F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

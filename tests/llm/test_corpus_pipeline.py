@@ -35,6 +35,20 @@ def test_one_document_of_each_group_stays(spark):
     assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {0, 1, 4, 5}
 
 
+def test_texts_are_not_shuffled_to_keep_one_of_each_group(spark):
+    docs, _ = documents(spark, [" ".join(f"w{k % 3}x{j}" for j in range(60)) for k in range(9)])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2}
+
+
+def test_repeated_rows_and_those_without_an_id_stay_once(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (None, "d"), (None, "e"), (None, None), (None, None), (2, None), (3, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == len(set(kept)) and set(kept) == set(rows)
+
+
 def test_secrets_leave_the_texts_and_other_columns_stay(spark):
     docs, rows = documents(spark, ["password=hunter22 here", "nothing", None])
     clean = sorted(map(tuple, corpus_pipeline.without_secrets(spark, docs, "").collect()))
