@@ -6,6 +6,11 @@ that it can link to, so only those prefixes are joined. What is joined is
 filtered by size, by the positions of the shared n-gram and by a lower bound of
 the n-grams that only one of the sets has, and each remaining pair is compared once.
 
+Large sets are cut into parts by the hashes of their n-grams. Two similar sets
+have a part in which they are as similar, so parts are joined in place of sets.
+The lower bound tells unlike parts apart at any length of the texts, where one
+for whole sets would let all pairs of long texts pass.
+
 Equal sets are one node from the start. Within a group of near copies, members
 are first compared with the group's smallest node, then with others of its
 largest component; only nodes that are still in different components are then
@@ -23,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.components import link_components
-from barlake.llm.tables import discard, read_table, stored, with_ids
+from barlake.llm.tables import discard, read_table, stored, whole_if_few, with_ids
 from barlake.llm.words import hash_words, mix, shingles, slices
 
 #: Cells of the table of n-gram frequencies, which every executor gets whole.
@@ -33,6 +38,8 @@ CELLS = 1 << 18
 #: Bits of a set's marks: each says whether an odd number of n-grams fell on it. Two
 #: sets differ in at least as many n-grams as their marks differ in bits.
 MARKS = 512
+#: The most n-grams in one part, on average. The marks of much larger ones tell little.
+PART = 800
 
 
 def _cell(ngrams: np.ndarray) -> np.ndarray:
@@ -56,38 +63,64 @@ def ngram_frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return table
 
 
+def part_counts(n: int, percent: int) -> list[int]:
+    """Into how many parts a set of ``n`` n-grams is cut: as many as any similar set
+    of its size or smaller, so that two similar sets have one of these numbers in common."""
+    counts, smallest = [], -(-percent * n // 100)
+    count = 1
+    while not counts or n > PART * counts[-1]:
+        if smallest <= PART * count:
+            counts.append(count)
+        count *= 4
+    return counts
+
+
+def set_parts(rare_first: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each part of a set: its number, its size, its prefix and its marks. In the
+    prefixes, the n-grams of sets cut into different numbers of parts differ."""
+    for count in part_counts(len(rare_first), percent):
+        which = ((rare_first >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+        cuts = np.cumsum(np.bincount(which, minlength=count))[:-1]
+        for k, own in enumerate(np.split(rare_first[np.argsort(which, kind="stable")], cuts)):
+            n = len(own)
+            if n:
+                odd = np.bincount((own % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) % 2
+                prefix = mix(own[: n + (-percent * n // 100) + 1] + np.uint64(count))
+                yield count + k, n, prefix.view(np.int64), np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def ngram_sets(docs: DataFrame, size: int, percent: int, frequencies) -> DataFrame:
-    """For each row doc_id, ``n`` (size of its set), a 128-bit hash of the set,
-    its ``prefix`` and its ``marks``."""
+    """For each row doc_id, ``n`` (size of its set), a 128-bit hash of the set and
+    its ``parts``, each with its ``prefix`` and its ``marks``."""
+    part = pa.struct([("part", pa.int64()), ("n", pa.int64()), ("prefix", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = frequencies.value
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 ngrams, offsets = shingles(hash_words(texts, fold_case=True), size)
-                rows = []
+                rows, parts, ends = [], [], [0]
                 for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                     own = np.unique(ngrams[a:b])
-                    n = len(own)
-                    rare_first = own[np.argsort(frequency[_cell(own)], kind="stable")]
-                    prefix = rare_first[: n + (-percent * n // 100) + 1] if n else own
-                    odd = np.bincount((own % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) % 2
-                    marks = np.packbits(odd.astype(bool)).view(np.int64)
-                    rows.append((n, own.sum(), mix(own).sum(), prefix.view(np.int64), marks))
-                n, one, two, prefixes, marks = zip(*rows, strict=True)
+                    rows.append((len(own), own.sum(), mix(own).sum()))
+                    if len(own):
+                        parts.extend(set_parts(own[np.argsort(frequency[_cell(own)], kind="stable")], percent))
+                    ends.append(len(parts))
+                n, one, two = zip(*rows, strict=True)
+                columns = zip(*parts, strict=True) if parts else [[]] * len(part)
+                flat = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, part, strict=True)], fields=list(part))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(texts)),
                         pa.array(n, pa.int64()),
                         pa.array(np.array(one, np.uint64).view(np.int64)),
                         pa.array(np.array(two, np.uint64).view(np.int64)),
-                        pa.array(prefixes, pa.list_(pa.int64())),
-                        pa.array(marks, pa.list_(pa.int64())),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
                     ],
-                    names=["doc_id", "n", "set_1", "set_2", "prefix", "marks"],
+                    names=["doc_id", "n", "set_1", "set_2", "parts"],
                 )
 
-    schema = "doc_id long, n long, set_1 long, set_2 long, prefix array<long>, marks array<long>"
+    schema = "doc_id long, n long, set_1 long, set_2 long, parts array<struct<part:long,n:long,prefix:array<long>,marks:array<long>>>"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -133,12 +166,12 @@ def similar_texts(a: Column, b: Column, size: int, percent: int) -> Column:
 def verified(
     pairs: DataFrame, marks: DataFrame, docs: DataFrame, size: int, percent: int, label: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Those of the different ``pairs`` (a, b) of node ids whose marks may agree, and
-    those of them whose texts link, as ``src`` and ``dst``."""
+    """Those different (a, b) of node ids whose marks may agree in the part of one of
+    the ``pairs``, and those of them whose texts link, as ``src`` and ``dst``."""
     near = (
-        pairs.join(marks.toDF("a", "n_a", "marks_a"), "a").join(marks.toDF("b", "n_b", "marks_b"), "b")
+        pairs.join(marks.toDF("a", "part", "n_a", "marks_a"), ["a", "part"]).join(marks.toDF("b", "part", "n_b", "marks_b"), ["b", "part"])
         .filter(may_agree(F.col("n_a"), F.col("marks_a"), F.col("n_b"), F.col("marks_b"), percent))
-        .select("a", "b")
+        .select("a", "b").distinct()
     )
     compared = stored(near, f"{label}-pairs")
     ends = compared.select(F.col("a").alias("doc_id")).union(compared.select("b")).distinct()
@@ -162,10 +195,11 @@ def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def pairs_of(joined: DataFrame, x: str, y: str, percent: int) -> DataFrame:
-    """Different pairs (a, b), a > b, of the members in columns ``x`` and ``y`` that may link."""
+    """Different pairs (a, b), a > b, of the members in columns ``x`` and ``y`` that may
+    link, with the ``part`` in which they share an n-gram."""
     nodes = F.col(f"{x}.node"), F.col(f"{y}.node")
     possible = joined.filter((nodes[0] != nodes[1]) & can_link(x, y, percent))
-    return possible.select(F.greatest(*nodes).alias("a"), F.least(*nodes).alias("b")).distinct()
+    return possible.select(F.greatest(*nodes).alias("a"), F.least(*nodes).alias("b"), F.col(f"{x}.part").alias("part")).distinct()
 
 
 def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,15 +217,18 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     ids = stored(sets.select("doc_id", "n", "set_1", "set_2"), "ngram-ids")
     filled = "n > 0 and doc_id is not null"
     classes = stored(ids.filter(filled).groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node")), "ngram-classes")
-    first = sets.filter(filled).withColumnRenamed("doc_id", "node").join(classes, ["set_1", "set_2", "node"], "left_semi")
-    nodes = stored(first.select("node", "n", "prefix", "marks"), "ngram-nodes")
-    discard(sets)
-    marks = stored(nodes.select("node", "n", "marks"), "ngram-marks")
+    # Few rows repeat a set, so that these are sent to where the sets are, not the sets shuffled.
+    row = ["doc_id", "set_1", "set_2"]
+    copies = stored(ids.filter(filled).join(classes, ["set_1", "set_2"]).filter("doc_id <> node").select(*row).distinct(), "ngram-copies")
+    first = sets.filter(filled).join(whole_if_few(copies), row, "left_anti").select(F.col("doc_id").alias("node"), F.explode("parts").alias("p"))
+    nodes = stored(first.select("node", "p.*"), "ngram-nodes")
+    discard(sets, copies)
+    marks = stored(nodes.select("node", "part", "n", "marks"), "ngram-marks")
 
     # n-grams in the prefixes of two nodes or more, each with its smallest node. Both sides
     # of the join read the one shuffle of all prefixes.
-    rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "ngram")).repartition("ngram")
-    member = F.struct("node", "n", "at")
+    rows = nodes.select("node", "part", "n", F.posexplode("prefix").alias("at", "ngram")).repartition("ngram")
+    member = F.struct("node", "part", "n", "at")
     held = F.min(member).alias("lead"), F.max("node").alias("last"), F.count(F.lit(1)).alias("held")
     shared = rows.groupBy("ngram").agg(*held).filter("lead.node < last").drop("last")
     members = stored(rows.join(shared, "ngram").select("ngram", "lead", "held", member.alias("member")), "ngram-members")
@@ -215,7 +252,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     # What is in different components even now is compared in full.
     left = still_apart(apart, links)
     discard(apart)
-    marked = left.join(marks.select("node", "marks"), F.col("member.node") == F.col("node"))
+    marked = left.withColumns({"node": F.col("member.node"), "part": F.col("member.part")}).join(marks.drop("n"), ["node", "part"])
     x, y = (
         marked.select("ngram", F.col("member").alias(s), F.col("component").alias(f"{s}_in"), F.col("marks").alias(f"{s}_marks"))
         for s in "xy"
